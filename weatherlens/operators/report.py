@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from weatherlens.functions.timecols import period_seconds
+from weatherlens.functions.timecols import period_seconds, window_start
 from weatherlens.functions.tokens import most_frequent_token
 
 DEFAULT_PERIOD = 60
@@ -78,14 +78,12 @@ def window_report(obs: DataFrame, period: int | str = DEFAULT_PERIOD, compat: bo
     seconds = period_seconds(period)
     ts = window_on if window_on is not None else F.col(time_col)
     grouped = (obs.where(ts.isNotNull())
-               .groupBy(F.window(ts, f"{seconds} seconds").alias("w"), F.col(key).alias(key_alias)))
+               .groupBy(F.col(key).alias(key_alias), window_start(ts, seconds).alias("datetime")))
     if not compat:
-        out = grouped.agg(*default_aggregates())
-        return out.select(key_alias, F.col("w.start").alias("datetime"),
-                          "avg_temperature", "temperature_diff", "desc")
+        return grouped.agg(*default_aggregates())
     out = grouped.agg(*compat_aggregates(time_col=time_col))
-    return out.select(key_alias, F.col("w.start").alias("datetime"), "avg_temperature",
-                      "temperature_diff", most_frequent_token(F.col("joined")).alias("desc"))
+    return out.select(key_alias, "datetime", "avg_temperature", "temperature_diff",
+                      most_frequent_token(F.col("joined")).alias("desc"))
 
 
 def report_mode_differences(obs: DataFrame, period: int | str = DEFAULT_PERIOD) -> DataFrame:
@@ -99,10 +97,10 @@ def report_mode_differences(obs: DataFrame, period: int | str = DEFAULT_PERIOD)
     d_avg, d_diff, d_desc = default_aggregates()
     c_avg, c_diff, c_joined = compat_aggregates()
     both = (obs.where(F.col("datetime").isNotNull())
-            .groupBy(F.window("datetime", f"{seconds} seconds").alias("w"), F.col("name").alias("location"))
+            .groupBy(F.col("name").alias("location"), window_start(F.col("datetime"), seconds).alias("datetime"))
             .agg(d_avg.alias("avg_default"), d_diff.alias("diff_default"), d_desc.alias("desc_default"),
                  c_avg.alias("avg_compat"), c_diff.alias("diff_compat"), c_joined.alias("joined")))
-    both = both.select("location", F.col("w.start").alias("datetime"), "avg_default", "avg_compat",
+    both = both.select("location", "datetime", "avg_default", "avg_compat",
                        "diff_default", "diff_compat", "desc_default",
                        most_frequent_token(F.col("joined")).alias("desc_compat"))
     differs = (~F.col("avg_default").eqNullSafe(F.col("avg_compat"))
@@ -121,10 +119,10 @@ def token_report(obs: DataFrame, period: int | str = DEFAULT_PERIOD, registered:
 
     seconds = period_seconds(period)
     out = (obs.where(F.col("datetime").isNotNull())
-           .groupBy(F.window("datetime", f"{seconds} seconds").alias("w"), F.col("name").alias("location"))
+           .groupBy(F.col("name").alias("location"), window_start(F.col("datetime"), seconds).alias("datetime"))
            .agg(joined_descriptions().alias("joined")))
     pick = call_most_frequent_token if registered else most_frequent_token
-    return out.select("location", F.col("w.start").alias("datetime"), "joined",
+    return out.select("location", "datetime", "joined",
                       pick(F.col("joined")).alias("token"))
 
 
@@ -135,6 +133,6 @@ def window_all_measures(obs: DataFrame, period: int | str = DEFAULT_PERIOD) -> D
                 ("wind_speed", "avg_wind_speed"), ("clouds_all", "avg_clouds"),
                 ("visibility", "avg_visibility")]
     out = (obs.where(F.col("datetime").isNotNull())
-           .groupBy(F.window("datetime", f"{seconds} seconds").alias("w"), F.col("name").alias("location"))
+           .groupBy(F.col("name").alias("location"), window_start(F.col("datetime"), seconds).alias("datetime"))
            .agg(F.count(F.lit(1)).alias("rows"), *[exact_avg(F.col(c)).alias(a) for c, a in measures]))
-    return out.select("location", F.col("w.start").alias("datetime"), "rows", *[a for _, a in measures])
+    return out

@@ -78,7 +78,7 @@ def write_observations(obs: DataFrame, folder: str, mode: str = "append", files:
     rows.write.mode(mode).options(**WRITE_OPTIONS).csv(folder)
 
 
-def restore_landing_files(lines: DataFrame, folder: str, mode: str = "overwrite") -> None:
+def restore_landing_files(lines: DataFrame, folder: str, mode: str = "errorifexists") -> None:
     """Write each file's lines, in ``line_no`` order and joined with CRLF, as its own file.
 
     Lines are hash-partitioned by file name (one poll file is small), sorted
