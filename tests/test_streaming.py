@@ -99,3 +99,37 @@ def test_landing_loader_loads_each_file_once(spark, data_root, scratch):
     expected = landing.read_landing(spark, folder)
     assert same(loaded.drop("date"), expected)
     assert loaded.where(F.col("datetime").isNotNull() & (F.col("date") != F.to_date("datetime"))).count() == 0
+
+
+def test_poller_fetches_each_enabled_location_per_tick(spark, scratch):
+    import time
+
+    from weatherlens.streaming.poll import start_poller
+
+    locations = spark.createDataFrame(
+        [(1, "Alder", True), (2, "Port Birch", True), (3, "Nowhere", True), (4, "Closed", False)],
+        "location_id bigint, request string, enabled boolean")
+    loc_path = os.path.join(scratch, "locations")
+    locations.write.parquet(loc_path)
+
+    def made_up_service(request):
+        # a made-up service for the test: fails for one place, echoes the others
+        if request == "Nowhere":
+            return None, "city not found"
+        return '{"name": "%s"}' % request, None
+
+    responses = os.path.join(scratch, "responses")
+    q = start_poller(spark, loc_path, made_up_service, responses, os.path.join(scratch, "checkpoint"),
+                     interval="1 second")
+    try:
+        deadline = time.time() + 120
+        while time.time() < deadline and len(q.recentProgress) < 3:
+            time.sleep(1)
+    finally:
+        q.stop()
+    got = spark.read.parquet(responses)
+    polls = got.select("poll_batch").distinct().count()
+    assert polls >= 1
+    assert got.count() == 3 * polls
+    assert got.select("fetch_id").distinct().count() == got.count()
+    assert got.where(F.col("error").isNotNull()).select("query").distinct().collect()[0][0] == "Nowhere"

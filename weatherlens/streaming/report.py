@@ -67,6 +67,14 @@ def start_report(obs: DataFrame, table: str, checkpoint: str, period: int | str
     return _trigger(writer, available_now, interval).start()
 
 
+def start_console_report(obs: DataFrame, period: int | str = 60, compat: bool = False,
+                         rows: int = 20) -> StreamingQuery:
+    """Print the whole window report after each batch (complete mode, console sink)."""
+    rep = report_ops.window_report(obs, period, compat=compat)
+    return (rep.writeStream.outputMode("complete").format("console")
+            .option("numRows", rows).option("truncate", "true").start())
+
+
 def start_enriched_report(obs: DataFrame, table: str, checkpoint: str, period: int | str = 60,
                           lag: int = enrich.DEFAULT_LAG, available_now: bool = False,
                           interval: str | None = None) -> StreamingQuery:
