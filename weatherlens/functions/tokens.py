@@ -1,7 +1,7 @@
 """Most frequent token of a comma-separated text, as a JVM-side expression.
 
-The original report joined each window's descriptions with commas and picked
-the most frequent token with a registered function.  The rule, kept exactly:
+The compatible report joins each window's descriptions with commas and picks
+the most frequent token of that text.  The rule:
 
 * split at every comma; trailing empty tokens are dropped, leading and inner
   empty tokens count;

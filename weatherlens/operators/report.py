@@ -11,7 +11,8 @@ Two semantics are offered:
 * default: exact decimal mean rounded half-up to six places, range in the
   stored precision, and the most frequent whole description with ties to the
   lowest value;
-* ``compat=True``: the original application's semantics — temperatures are
+* ``compat=True``: compatible semantics, for comparison with reports made by
+  the comma-token rule — temperatures are
   rounded to whole numbers before aggregation, descriptions are joined with
   commas (ordered by time, then text) and the most frequent comma token wins,
   ties to the token seen first, ``''`` when there is none.

@@ -25,7 +25,7 @@ def window_report(spark: SparkSession, data_dir: str, period: int | str = 60) ->
 
 
 def window_report_compat(spark: SparkSession, data_dir: str, period: int | str = 60) -> DataFrame:
-    """The window report with the original application's rounding, token and tie rules."""
+    """The window report with compatible rules: whole-number rounding, comma tokens, first-seen ties."""
     return report.window_report(_obs(spark, data_dir), period, compat=True)
 
 

@@ -50,7 +50,7 @@ LANDING_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSZ"
 def observation_columns(compat: bool = False) -> list[tuple[str, str]]:
     """Observation columns with their types.
 
-    ``compat=True`` gives the layout the original report declared: every
+    ``compat=True`` gives the compatible landing layout: every
     decimal is ``decimal(10,0)`` (values round half-up to whole numbers on
     read) and fields 19 and 20 carry each other's names.
     """
