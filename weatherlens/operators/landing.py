@@ -17,23 +17,21 @@ FIELDS = len(OBSERVATION_COLUMNS)
 
 
 def landing_file_stats(lines: DataFrame) -> DataFrame:
-    """Per file: non-blank and malformed line counts, time covered and arrival delay."""
-    parsed = parse_landing_lines(lines.select("file_name", "line_no", "line", "file_mtime"))
-    per_file = parsed.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("lines"),
+    """Per file: non-blank and malformed line counts, time covered and arrival delay.
+
+    One aggregation over the parsed lines (blank lines kept with null fields,
+    so files holding only blank lines still get a row).
+    """
+    parsed = parse_landing_lines(lines.select("file_name", "line_no", "line", "file_mtime"), keep_blank=True)
+    out = parsed.groupBy("file_name").agg(
+        F.max("file_mtime").alias("file_mtime"),
+        F.count_if(~blank_line()).alias("lines"),
         F.count(CORRUPT_COLUMN).alias("corrupt_lines"),
         F.min("datetime").alias("first_time"),
         F.max("datetime").alias("last_time"),
     )
-    files = lines.groupBy("file_name").agg(F.max("file_mtime").alias("file_mtime"))
-    out = files.join(per_file, "file_name", "left")
-    return out.select(
-        "file_name", "file_mtime",
-        F.coalesce(F.col("lines"), F.lit(0)).alias("lines"),
-        F.coalesce(F.col("corrupt_lines"), F.lit(0)).alias("corrupt_lines"),
-        "first_time", "last_time",
-        (F.unix_millis("file_mtime") - F.unix_millis("last_time")).alias("delay_ms"),
-    )
+    return out.select("file_name", "file_mtime", "lines", "corrupt_lines", "first_time", "last_time",
+                      (F.unix_millis("file_mtime") - F.unix_millis("last_time")).alias("delay_ms"))
 
 
 def file_contents(lines: DataFrame) -> DataFrame:

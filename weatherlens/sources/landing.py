@@ -118,13 +118,22 @@ def stream_landing(spark: SparkSession, folder: str, compat: bool = False,
     return _ordered(_with_file_name(reader.csv(folder)), compat)
 
 
-def parse_landing_lines(lines: DataFrame, compat: bool = False) -> DataFrame:
-    """Parse non-blank lines of a lines table exactly as the landing reader parses files."""
+def parse_landing_lines(lines: DataFrame, compat: bool = False, keep_blank: bool = False) -> DataFrame:
+    """Parse the lines of a lines table exactly as the landing reader parses files.
+
+    Blank lines are dropped (the reader skips them) unless ``keep_blank``, in
+    which case they stay with null fields.  The parsed fields come out of a
+    generator, so filters on them (such as on ``corrupt_record``) are not
+    pushed below it and each line is parsed once.
+    """
     schema = landing_schema(compat)
-    parsed = (lines.where(~F.col("line").rlike(BLANK_LINE))
-              .withColumn("_r", F.from_csv(F.col("line"), F.lit(ddl([(f.name, f.dataType.simpleString()) for f in schema])), READ_OPTIONS)))
+    text_ddl = ddl([(f.name, f.dataType.simpleString()) for f in schema])
+    blank = F.col("line").rlike(BLANK_LINE)
+    rows = lines if keep_blank else lines.where(~blank)
+    parsed = F.when(~blank, F.from_csv(F.col("line"), F.lit(text_ddl), READ_OPTIONS))
+    empty = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
     keep = [c for c in lines.columns if c != "line"]
-    return parsed.select(*keep, "line", *[F.col(f"_r.{f.name}").alias(f.name) for f in schema])
+    return rows.select(*keep, "line", F.inline(F.array(F.coalesce(parsed, empty))))
 
 
 def field_count(line: Column) -> Column:
