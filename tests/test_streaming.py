@@ -133,3 +133,20 @@ def test_poller_fetches_each_enabled_location_per_tick(spark, scratch):
     assert got.count() == 3 * polls
     assert got.select("fetch_id").distinct().count() == got.count()
     assert got.where(F.col("error").isNotNull()).select("query").distinct().collect()[0][0] == "Nowhere"
+
+
+def test_registered_token_function_on_a_stream(spark, data_root, scratch):
+    from weatherlens.functions.tokens import register_functions
+
+    register_functions(spark)
+    obs = read_table(spark, os.path.join(data_root, "odd"), "observations")
+    table = os.path.join(scratch, "tokens")
+
+    def start(s, t, c):
+        rows = report.token_report(s, registered=True)
+        return (rows.writeStream.outputMode("complete").option("checkpointLocation", c)
+                .foreachBatch(lambda b, _: b.write.mode("overwrite").parquet(t))
+                .trigger(availableNow=True).start())
+
+    run_observation_stream(spark, obs, scratch, lambda s, t, c: start(s, table, c))
+    assert same(spark.read.parquet(table), report.token_report(obs))
