@@ -183,3 +183,48 @@ def hottest_locations_daily(obs: DataFrame, top: int = 10) -> DataFrame:
     return (daily.withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= top)
             .select("date", "rank", "location", "avg_temperature"))
+
+
+def hourly_station_health(obs: DataFrame) -> DataFrame:
+    """Per city id and UTC hour: rows, distinct polls and readings, stale polls and mean reading age.
+
+    Stale polls are polls with a reading minus distinct readings: polls that
+    returned a measurement another poll of the hour had already returned.
+
+    One table for watching the poller: an hour with few polls points at an
+    outage, many stale polls at a station that stopped updating, a growing
+    age at a slow upstream.
+    """
+    from weatherlens.functions.timecols import utc_hour
+
+    age = F.unix_seconds("datetime") - F.col("dt")
+    out = (obs.where(F.col("id").isNotNull() & F.col("datetime").isNotNull())
+           .groupBy("id", utc_hour(F.col("datetime")).alias("hour"))
+           .agg(F.count(F.lit(1)).alias("rows"),
+                F.count_distinct("datetime").alias("polls"),
+                F.count_distinct(F.when(F.col("dt").isNotNull(), F.col("datetime"))).alias("_with_reading"),
+                F.count_distinct("dt").alias("readings"),
+                F.avg(age).alias("avg_age")))
+    return out.select("id", "hour", "rows", "polls", "readings",
+                      (F.col("_with_reading") - F.col("readings")).alias("stale_polls"), "avg_age")
+
+
+def location_request_fixes(locations: DataFrame, responses_by_request: DataFrame) -> DataFrame:
+    """Configured requests whose text differs from the name the service returns for them.
+
+    ``responses_by_request`` is ``(query, id, name, responses, last_seen)`` as
+    produced by ``request_name_map``.  For each location whose trimmed
+    request was answered, the most frequent returned (id, name) is proposed
+    (ties to the latest seen, then the lowest id); rows where it already
+    equals the request are left out.
+    """
+    best = (responses_by_request.groupBy("query")
+            .agg(F.max_by(F.struct("id", "name"),
+                          F.struct("responses", "last_seen", -F.col("id"))).alias("b"),
+                 F.sum("responses").alias("responses")))
+    req = F.trim(F.col("request"))
+    joined = locations.select("location_id", "request", req.alias("_q")).join(
+        best, F.col("_q") == F.col("query"))
+    return (joined.where(F.col("b.name") != F.col("request"))
+            .select("location_id", "request", F.col("b.id").alias("returned_id"),
+                    F.col("b.name").alias("returned_name"), "responses"))

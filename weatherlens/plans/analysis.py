@@ -24,6 +24,17 @@ def distinct_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return ob.distinct_observations(_t(spark, data_dir, "observations"))
 
 
+def hourly_station_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city id and UTC hour: polls, readings, stale polls and reading age."""
+    return ob.hourly_station_health(_t(spark, data_dir, "observations"))
+
+
+def location_request_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Configured requests whose text differs from the name the service returns."""
+    names = ingest.request_name_map(_t(spark, data_dir, "raw_responses"))
+    return ob.location_request_fixes(_t(spark, data_dir, "locations"), names)
+
+
 def namesake_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names shared by several city ids."""
     return ob.namesake_locations(_t(spark, data_dir, "observations"))
