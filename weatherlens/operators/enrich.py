@@ -42,17 +42,29 @@ def with_change(report: DataFrame, lag: int = DEFAULT_LAG) -> DataFrame:
 def with_change_by_time(report: DataFrame, seconds_back: int) -> DataFrame:
     """Add ``temperature_change`` against the same location's window exactly ``seconds_back`` earlier.
 
-    An equi-join on (location, window start) — keyed on time as well as the
-    location, so a busy location does not concentrate in one task; null
-    locations match each other only.
+    Each report row is emitted twice — as itself, and as the "earlier" value
+    of the window ``seconds_back`` later — and one aggregation keyed on
+    (location, window start) brings each row and its earlier value together.
+    The report is computed once, there is no join, and the key includes the
+    time, so a busy location does not concentrate in one task.  The null
+    location is its own series.
     """
-    earlier = report.select(F.col("location").alias("_loc"),
-                            (F.col("datetime") + F.make_dt_interval(secs=F.lit(seconds_back))).alias("_at"),
-                            F.col("avg_temperature").alias("_prev"))
-    joined = report.join(earlier, F.col("location").eqNullSafe(F.col("_loc"))
-                         & (F.col("datetime") == F.col("_at")), "left")
-    return joined.withColumn("temperature_change", F.col("avg_temperature") - F.col("_prev")) \
-        .drop("_loc", "_at", "_prev")
+    cols = report.columns
+    row = F.struct(*cols)
+    row_type = report.select(row).schema[0].dataType
+    avg_type = report.schema["avg_temperature"].dataType
+    later = F.col("datetime") + F.make_dt_interval(secs=F.lit(seconds_back))
+    copies = F.array(
+        F.struct(F.col("datetime").alias("_at"), row.alias("_row"), F.lit(None).cast(avg_type).alias("_prev")),
+        F.struct(later.alias("_at"), F.lit(None).cast(row_type).alias("_row"),
+                 F.col("avg_temperature").alias("_prev")),
+    )
+    paired = (report.select("location", F.inline(copies))
+              .groupBy("location", "_at")
+              .agg(F.max("_row").alias("_row"), F.max("_prev").alias("_prev"))
+              .where(F.col("_row").isNotNull()))
+    return paired.select(*[F.col(f"_row.{c}").alias(c) for c in cols],
+                         (F.col("_row.avg_temperature") - F.col("_prev")).alias("temperature_change"))
 
 
 def enriched_report(report: DataFrame, lag: int = DEFAULT_LAG) -> DataFrame:
