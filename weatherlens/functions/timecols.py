@@ -30,20 +30,26 @@ def period_seconds(period: int | str) -> int:
     return seconds
 
 
+def _floor_micros(ts: Column, micros: int) -> Column:
+    """Epoch microseconds of ``ts`` rounded down to a multiple of ``micros`` (integer arithmetic)."""
+    m = F.unix_micros(ts)
+    return m - F.pmod(m, F.lit(micros))
+
+
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of a timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+    day = 86_400_000_000
+    return F.date_from_unix_date((_floor_micros(ts, day) / F.lit(day)).cast("int"))
 
 
 def utc_hour(ts: Column) -> Column:
     """Start of the UTC hour holding a timestamp."""
-    return F.timestamp_seconds(F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)) * 3600)
+    return F.timestamp_micros(_floor_micros(ts, 3_600_000_000))
 
 
 def window_start(ts: Column, seconds: int) -> Column:
     """Start of the epoch-aligned tumbling window ``[start, start + seconds)``."""
-    micros = seconds * 1_000_000
-    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(micros)) * F.lit(micros))
+    return F.timestamp_micros(_floor_micros(ts, seconds * 1_000_000))
 
 
 def epoch_seconds_ts(seconds: Column) -> Column:
