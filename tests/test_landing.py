@@ -93,3 +93,19 @@ def test_write_and_read_back_observations(spark, data_root, scratch):
     assert back.exceptAll(obs).count() == 0 and obs.exceptAll(back).count() == 0
     text = spark.read.text(folder, lineSep="\r\n").first()[0]
     assert text.count(";") >= 25 and "+0000" in text.split(";")[0]
+
+
+def test_duplicate_files_with_a_hot_group(spark):
+    # many deliveries of one poll file, plus a second file delivered twice
+    base = lines_frame(spark).where(F.col("file_name") == "a.csv")
+    copies = spark.range(1, 41).select(F.format_string("copy-%02d.csv", "id").alias("name"),
+                                       F.col("id").alias("k"))
+    hot = base.crossJoin(F.broadcast(copies)).select(
+        F.col("name").alias("file_name"), "line_no", "line",
+        (F.col("file_mtime") + F.make_dt_interval(mins=F.col("k").cast("int"))).alias("file_mtime"))
+    other = lines_frame(spark).where(F.col("file_name") == "b.csv")
+    other_copy = other.withColumn("file_name", F.lit("b2.csv")).withColumn(
+        "file_mtime", F.col("file_mtime") + F.expr("INTERVAL 1 DAY"))
+    all_lines = base.unionByName(hot).unionByName(other).unionByName(other_copy)
+    got = {r["file_name"]: r["original"] for r in audits.duplicate_landing_files(all_lines).collect()}
+    assert got == {**{f"copy-{i:02d}.csv": "a.csv" for i in range(1, 41)}, "b2.csv": "b.csv"}
