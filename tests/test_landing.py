@@ -98,11 +98,11 @@ def test_write_and_read_back_observations(spark, data_root, scratch):
 def test_duplicate_files_with_a_hot_group(spark):
     # many deliveries of one poll file, plus a second file delivered twice
     base = lines_frame(spark).where(F.col("file_name") == "a.csv")
-    copies = spark.range(1, 41).select(F.format_string("copy-%02d.csv", "id").alias("name"),
-                                       F.col("id").alias("k"))
-    hot = base.crossJoin(F.broadcast(copies)).select(
-        F.col("name").alias("file_name"), "line_no", "line",
-        (F.col("file_mtime") + F.make_dt_interval(mins=F.col("k").cast("int"))).alias("file_mtime"))
+    start = dt.datetime(2024, 1, 1, 0, 1, tzinfo=dt.timezone.utc)
+    hot = spark.createDataFrame(
+        [(f"copy-{k:02d}.csv", r["line_no"], r["line"], start + dt.timedelta(minutes=k))
+         for k in range(1, 41) for r in base.collect()],
+        "file_name string, line_no int, line string, file_mtime timestamp")
     other = lines_frame(spark).where(F.col("file_name") == "b.csv")
     other_copy = other.withColumn("file_name", F.lit("b2.csv")).withColumn(
         "file_mtime", F.col("file_mtime") + F.expr("INTERVAL 1 DAY"))
