@@ -109,3 +109,22 @@ def test_duplicate_files_with_a_hot_group(spark):
     all_lines = base.unionByName(hot).unionByName(other).unionByName(other_copy)
     got = {r["file_name"]: r["original"] for r in audits.duplicate_landing_files(all_lines).collect()}
     assert got == {**{f"copy-{i:02d}.csv": "a.csv" for i in range(1, 41)}, "b2.csv": "b.csv"}
+
+
+def test_round_trip_of_awkward_text(spark, scratch):
+    from weatherlens.schemas import observation_schema
+
+    # made-up place names chosen to stress quoting, escaping and empty text
+    names = ['a\\b', 'a\\"b', 'ends\\', '"quoted"', 'x;y', ' pad ', '', 'é;"ü"', 'tab\there', 'a""b', '"', ';']
+    schema = observation_schema()
+    rows = []
+    for i, name in enumerate(names):
+        values = {f.name: None for f in schema}
+        values.update(id=i, name=name, description=name)
+        rows.append(tuple(values[f.name] for f in schema))
+    rows.append(tuple(i if f.name == "id" else None for f in schema for i in [len(names)]))
+    df = spark.createDataFrame(rows, schema)
+    folder = os.path.join(scratch, "landing")
+    landing.write_observations(df, folder)
+    back = landing.read_landing(spark, folder).select(*OBSERVATION_NAMES)
+    assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0

@@ -30,10 +30,14 @@ from weatherlens.schemas import (
 
 CRLF = "\r\n"
 
+# An unquoted empty field reads as null; a quoted empty field ("") reads as an
+# empty string.  The null marker is set to a character that never occurs in a
+# landing file, so only truly empty fields match it.
 READ_OPTIONS = {
     "sep": ";",
     "quote": '"',
     "header": "false",
+    "nullValue": "\u0000",
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT_COLUMN,
     "timestampFormat": LANDING_TIME_FORMAT,
