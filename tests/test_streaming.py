@@ -150,3 +150,33 @@ def test_registered_token_function_on_a_stream(spark, data_root, scratch):
 
     run_observation_stream(spark, obs, scratch, lambda s, t, c: start(s, table, c))
     assert same(spark.read.parquet(table), report.token_report(obs))
+
+
+def test_watermark_report_emits_closed_windows_once(spark, scratch):
+    import datetime as dt
+    from decimal import Decimal
+
+    from weatherlens.schemas import observation_schema
+
+    schema = observation_schema()
+
+    def rows(items):
+        out = []
+        for minute, second, temp in items:
+            values = {f.name: None for f in schema}
+            values.update(datetime=dt.datetime(2024, 1, 1, 0, minute, second, tzinfo=dt.timezone.utc),
+                          name="Alder", temp=Decimal(temp), description="rain")
+            out.append(tuple(values[f.name] for f in schema))
+        return spark.createDataFrame(out, schema)
+
+    source, table, checkpoint = (os.path.join(scratch, p) for p in ("source", "table", "checkpoint"))
+    first = rows([(0, 10, "280.00"), (0, 40, "282.00"), (1, 10, "281.00"), (5, 10, "290.00")])
+    late = rows([(0, 30, "300.00")])
+    for batch in (first, late):
+        batch.coalesce(1).write.mode("append").parquet(source)
+        stream_report.start_watermark_report(stream_report.stream_observations(spark, source), table, checkpoint,
+                                             lateness="1 minute", available_now=True).awaitTermination()
+    got = sorted((r["datetime"].minute, r["avg_temperature"], r["temperature_diff"])
+                 for r in spark.read.parquet(table).collect())
+    # windows at 00:00 and 00:01 closed after the first batch; the late row is dropped; 00:05 is still open
+    assert got == [(0, Decimal("281.000000"), Decimal("2.00")), (1, Decimal("281.000000"), Decimal("0.00"))]
