@@ -169,3 +169,12 @@ def test_token_matches_brute_force(spark):
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = [r["t"] for r in df.select(most_frequent_token(F.col("s")).alias("t")).collect()]
     assert got == [brute_force_token(t) for t in texts]
+
+
+def test_change_by_time_through_with_change(spark):
+    rep = report.window_report(observations(spark, GOLDEN))
+    a = enrich.with_change(rep, lag=1, by="time", period=60)
+    b = enrich.with_change_by_time(rep, 60)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    with pytest.raises(ValueError):
+        enrich.with_change(rep, lag=1, by="days")

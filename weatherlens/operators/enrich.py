@@ -26,14 +26,23 @@ def with_global_average(report: DataFrame) -> DataFrame:
                              F.avg("avg_temperature").over(Window.partitionBy("datetime")))
 
 
-def with_change(report: DataFrame, lag: int = DEFAULT_LAG) -> DataFrame:
+def with_change(report: DataFrame, lag: int = DEFAULT_LAG, by: str = "rows", period: int | str = 60) -> DataFrame:
     """Add ``temperature_change`` against the location's report row ``lag`` rows earlier.
 
+    With ``by="time"`` the earlier row is instead the same location's window
+    exactly ``lag`` periods earlier (null when that window has no data).
+
     Rows of one location are ordered by window start; windows without data do
     not count.  The null location is its own series.  This runs on the
     aggregated report (one row per location and window), so a partition holds
     one location's windows, not its raw observations.
     """
+    if by == "time":
+        from weatherlens.functions.timecols import period_seconds
+
+        return with_change_by_time(report, lag * period_seconds(period))
+    if by != "rows":
+        raise ValueError(f"by must be 'rows' or 'time', got {by!r}")
     w = Window.partitionBy("location").orderBy("datetime")
     return report.withColumn("temperature_change",
                              F.col("avg_temperature") - F.lag("avg_temperature", lag).over(w))
@@ -67,8 +76,9 @@ def with_change_by_time(report: DataFrame, seconds_back: int) -> DataFrame:
                          (F.col("_row.avg_temperature") - F.col("_prev")).alias("temperature_change"))
 
 
-def enriched_report(report: DataFrame, lag: int = DEFAULT_LAG) -> DataFrame:
-    """The report with ``avg_global_temperature`` and ``temperature_change`` (row lag)."""
-    out = with_change(with_global_average(report), lag)
+def enriched_report(report: DataFrame, lag: int = DEFAULT_LAG, by: str = "rows",
+                    period: int | str = 60) -> DataFrame:
+    """The report with ``avg_global_temperature`` and ``temperature_change`` (row lag by default)."""
+    out = with_change(with_global_average(report), lag, by, period)
     return out.select("location", "datetime", "avg_temperature", "temperature_diff", "desc",
                       "avg_global_temperature", "temperature_change")
