@@ -76,13 +76,17 @@ def start_console_report(obs: DataFrame, period: int | str = 60, compat: bool =
 
 
 def start_enriched_report(obs: DataFrame, table: str, checkpoint: str, period: int | str = 60,
-                          lag: int = enrich.DEFAULT_LAG, available_now: bool = False,
+                          lag: int = enrich.DEFAULT_LAG, by: str = "rows", available_now: bool = False,
                           interval: str | None = None) -> StreamingQuery:
-    """Enriched report: complete mode, analytic columns computed per batch over the whole report."""
+    """Enriched report: complete mode, analytic columns computed per batch over the whole report.
+
+    ``by`` chooses the change against ``lag`` earlier report rows (``"rows"``)
+    or against the window ``lag`` periods earlier (``"time"``).
+    """
     rep = report_ops.window_report(obs, period)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        enrich.enriched_report(batch, lag).write.mode("overwrite").parquet(table)
+        enrich.enriched_report(batch, lag, by, period).write.mode("overwrite").parquet(table)
 
     writer = rep.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, available_now, interval).start()
