@@ -44,3 +44,28 @@ def test_poll_settings(spark):
     assert got[5]["problems"] == ["frequency", "period"] and got[5]["location_count"] == 0
     assert got[6]["frequency_sec"] == 7 and got[6]["location_count"] == 0
     assert got[1]["location_count"] == 3 and got[2]["location_count"] == 3
+
+
+def test_form_encoding_matches_on_random_text(spark):
+    from hypothesis import given, settings, strategies as st
+
+    entries = st.text(alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters=","),
+                      min_size=0, max_size=12)
+    collected = []
+
+    @settings(max_examples=200, deadline=None, derandomize=True)
+    @given(st.lists(entries, min_size=0, max_size=6))
+    def gather(items):
+        collected.append(",".join(items))
+
+    gather()
+    configs = spark.createDataFrame([(i, text, "15", "60") for i, text in enumerate(collected)],
+                                    "config_id bigint, locations string, frequency_sec string, "
+                                    "aggregate_period_sec string")
+    got = sorted(tuple(r) for r in config.location_requests(configs).collect())
+    expected = []
+    for i, text in enumerate(collected):
+        kept = [e.strip(" ") for e in text.split(",")]
+        for n, e in enumerate([e for e in kept if e], start=1):
+            expected.append((i, n, e, form_encode(e)))
+    assert got == sorted(expected)
