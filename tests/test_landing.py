@@ -128,3 +128,33 @@ def test_round_trip_of_awkward_text(spark, scratch):
     landing.write_observations(df, folder)
     back = landing.read_landing(spark, folder).select(*OBSERVATION_NAMES)
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+
+
+def test_round_trip_of_random_text(spark, scratch):
+    from hypothesis import given, settings, strategies as st
+
+    from weatherlens.schemas import observation_schema
+
+    # landing files hold one record per line, so text carries no line breaks;
+    # NUL is the reader's null marker and never occurs in landing text
+    text = st.text(alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters="\r\n\x00"),
+                   max_size=15)
+    samples = []
+
+    @settings(max_examples=150, deadline=None, derandomize=True)
+    @given(st.one_of(st.none(), text), st.one_of(st.none(), text))
+    def gather(name, description):
+        samples.append((name, description))
+
+    gather()
+    schema = observation_schema()
+    rows = []
+    for i, (name, description) in enumerate(samples):
+        values = {f.name: None for f in schema}
+        values.update(id=i, name=name, description=description)
+        rows.append(tuple(values[f.name] for f in schema))
+    df = spark.createDataFrame(rows, schema)
+    folder = os.path.join(scratch, "landing")
+    landing.write_observations(df, folder)
+    back = landing.read_landing(spark, folder).select(*OBSERVATION_NAMES)
+    assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
