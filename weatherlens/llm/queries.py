@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from weatherlens.llm import chat, packing, pseudonyms, quality, sharding
+from weatherlens.llm import chat, language, leaks, packing, pseudonyms, quality, sharding
 from weatherlens.llm.storage import table
 
 
+def _held_out() -> Column:
+    """A fifth of the documents, by id, that no classifier learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: text measures, whether the base rule fails, and whether its language and source's limits keep it."""
     return quality.judged(table(spark, folder, "documents")).select(
@@ -42,3 +47,15 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = packing.packed(table(spark, folder, "documents"), file, longest=2048, end_id=1)
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, exact or edited, with the alignment score."""
+    return leaks.leaked_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document's text, learned from the documents that are not held out."""
+    docs = table(spark, folder, "documents")
+    model = language.train(docs.where(~_held_out()))
+    return language.predicted(docs, model).select("doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "lang_pred", "score")
