@@ -19,3 +19,23 @@ def parts_by_size(batches: Iterator[pa.RecordBatch], most_bytes: int, column: st
         starts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for start, end in zip(starts[:-1], starts[1:], strict=True):
             yield batch.slice(start, end - start)
+
+
+def groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Whole groups of rows with equal integer ``key``, from batches sorted by it."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch[key].to_numpy(zero_copy_only=False)
+        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+        if waiting and waiting[0][key][0].as_py() != keys[0]:
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+        for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+            waiting.append(batch.slice(start, end - start))
+            if end < len(keys):
+                yield pa.Table.from_batches(waiting)
+                waiting = []
+    if waiting:
+        yield pa.Table.from_batches(waiting)

@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from weatherlens.llm import chat, language, leaks, packing, pseudonyms, quality, sharding
-from weatherlens.llm.storage import table
+from weatherlens.llm import chat, language, leaks, near_duplicates, packing, pseudonyms, quality, sharding, toxicity
+from weatherlens.llm.storage import hinted, table
 
 
 def _held_out() -> Column:
@@ -59,3 +59,20 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     model = language.train(docs.where(~_held_out()))
     return language.predicted(docs, model).select("doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, folder: str, sample: int = 20_000) -> DataFrame:
+    """A toxicity score for every document, learned from about ``sample`` labelled documents that are not held out."""
+    docs = table(spark, folder, "documents")
+    labels = table(spark, folder, "labels").where(~_held_out() & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    share = min(1.0, sample / max(labels.count(), 1))
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    model = toxicity.train(docs.select("doc_id", "text").join(hinted(chosen, 2 * sample), "doc_id"))
+    scores = toxicity.scored(docs, model)
+    return scores.select("doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"), F.size("spans").alias("n_toxic_words"))
+
+
+def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near duplicates and whether it is the one to keep."""
+    return near_duplicates.near_duplicate_groups(table(spark, folder, "documents"))
