@@ -174,35 +174,64 @@ def _together(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(key).sortWithinPartitions(key)
 
 
+def _sized(nodes: DataFrame) -> DataFrame:
+    """The rows of nodes with two members or more, with their node's ``size``."""
+    return nodes.join(nodes.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"), "node")
+
+
+def _dealt(rows: DataFrame) -> DataFrame:
+    """Crowded nodes' members dealt at random into nodes of about CROWD."""
+    block = F.pmod(F.xxhash64("class", "node"), F.ceil(F.col("size") / CROWD))
+    return rows.withColumn("node", F.when(F.col("size") <= CROWD, F.col("node")).otherwise(F.xxhash64("node", block)))
+
+
+def _split_by_root(crowded: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Crowded nodes in which some members are not linked to the node's largest component yet.
+
+    Where those strangers are at most CROWD, the first result puts all of them
+    into nodes with one part of the largest component each, so that all pairs
+    that could still join components meet.  The second result has the nodes
+    with more strangers, which have to be branched further.
+    """
+    rows = crowded.join(roots.withColumnRenamed("id", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
+    largest = (rows.groupBy("node", "root").count().groupBy("node")
+               .agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.max("count").alias("main_size")))
+    rows = checkpointed(rows.join(largest, "node").withColumn("strangers", F.col("size") - F.col("main_size")).where("strangers > 0"))
+    parts = F.ceil(F.col("main_size") / CROWD)
+    own_part = F.array(F.pmod(F.xxhash64("class", "node"), parts))
+    part = F.explode(F.when(F.col("root") == F.col("main"), own_part).otherwise(F.sequence(F.lit(0).cast("bigint"), parts - 1)))
+    facing = rows.where(F.col("strangers") <= CROWD).select("node", "class", "signature", part.alias("part"))
+    return (facing.select(F.xxhash64("node", "part").alias("node"), "class", "signature"),
+            rows.where(F.col("strangers") > CROWD).select("node", "class", "signature"))
+
+
 def _links(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Spanning links between classes at ``percent`` or more of similarity."""
     similarity = percent / 100
-    least_agreement = similarity - 3.5 * (similarity * (1 - similarity) / PLACES) ** 0.5
-    nodes = classes.select("class", "signature").mapInArrow(_descend(similarity, 2), "node bigint, class binary").distinct()
-    found, roots = None, None
+    signatures = classes.select("class", "signature")
+    nodes, found = signatures.mapInArrow(_descend(similarity, 2), "node bigint, class binary").distinct(), None
     while True:
-        nodes = checkpointed(nodes)
-        members = nodes if roots is None else nodes.join(roots.withColumnRenamed("id", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
-        apart = F.lit(True) if roots is None else F.min("root") != F.max("root")
-        sizes = checkpointed(members.groupBy("node").agg(F.count("*").alias("size"), apart.alias("apart")).where("size > 1 and apart").drop("apart"))
-        rows = checkpointed(nodes.join(sizes, "node").join(classes.select("class", "signature"), "class"))
-        blocks = F.ceil(F.col("size") / CROWD)
-        dealt = rows.withColumn("node", F.when(F.col("size") <= CROWD, F.col("node")).otherwise(
-            F.xxhash64("node", F.pmod(F.xxhash64("class", "node"), blocks))))
-        clumps = checkpointed(_together(dealt.select("node", "class", "signature"), "node")
-                              .mapInArrow(_clumps(least_agreement), "clump bigint, class binary").distinct())
-        links = _confirmed(docs, classes, clumps, percent)
+        rows = checkpointed(_sized(checkpointed(nodes)).join(signatures, "class"))
+        links = _compared(docs, classes, _dealt(rows), percent)
         found = links if found is None else found.union(links)
         crowded = rows.where(F.col("size") > CROWD)
         if crowded.isEmpty():
             return found
-        roots = components(found)
-        nodes = crowded.select("node", "class", "signature").mapInArrow(_descend(similarity, 1), "node bigint, class binary").distinct()
+        facing, deeper = _split_by_root(crowded, components(found))
+        found = found.union(_compared(docs, classes, facing, percent))
+        if deeper.isEmpty():
+            return found
+        nodes = deeper.mapInArrow(_descend(similarity, 1), "node bigint, class binary").distinct()
 
 
-def _confirmed(docs: DataFrame, classes: DataFrame, clumps: DataFrame, percent: int) -> DataFrame:
+def _compared(docs: DataFrame, classes: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Compare the members of each node, first by signature, then by full sets; spanning links (a, b)."""
+    similarity = percent / 100
+    least_agreement = similarity - 3.5 * (similarity * (1 - similarity) / PLACES) ** 0.5
+    clumps = checkpointed(_together(nodes.select("node", "class", "signature"), "node")
+                          .mapInArrow(_clumps(least_agreement), "clump bigint, class binary").distinct())
     wanted = checkpointed(clumps.select("class").distinct().join(classes, "class").select("doc_id"))
-    texts = docs.select("doc_id", "text").join(hinted(wanted, 500_000), "doc_id", "left_semi")
+    texts = docs.join(hinted(wanted, 500_000), "doc_id", "left_semi")
     sets = texts.select("text").mapInArrow(_full_sets, "class binary, shingles binary").dropDuplicates(["class"])
     return checkpointed(_together(clumps.join(sets, "class").select("clump", "class", "shingles"), "clump")
                         .mapInArrow(_confirm(percent), "a binary, b binary").distinct())

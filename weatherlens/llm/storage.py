@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -21,15 +22,21 @@ def checkpoint_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("spark.checkpoint.dir must name a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="checkpoints-")
-    if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared checkpoint folder, so that lost executors cost no recomputation."""
-    checkpoint_folder(df.sparkSession)
-    return df.checkpoint()
+    """``df`` computed once and written to the shared checkpoint folder, so that lost executors cost no recomputation.
+
+    A written table, unlike ``DataFrame.checkpoint``, also forgets the
+    constraints that the optimizer has gathered, which would grow with every
+    turn of a loop of joins.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_folder(spark)}/corpus-steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def hinted(small: DataFrame, max_rows: int = 20_000) -> DataFrame:
