@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from weatherlens.llm.storage import checkpointed
+from weatherlens.llm.storage import checkpointed, hinted
+
+MOST_SENT = 300_000  # nodes whose roots are sent to all executors instead of shuffling their links
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -21,13 +23,14 @@ def components(links: DataFrame) -> DataFrame:
         rank = lambda c: F.struct(F.xxhash64(c, F.lit(turn)).alias("rank"), F.col(c).alias("id"))
         joined = checkpointed(edges.groupBy("a").agg(F.min(rank("b")).alias("first"))
                               .select(F.col("a").alias("id"), F.least("first", rank("a"))["id"].alias("root")))
+        near = hinted(joined, MOST_SENT)
         if roots is None:
             roots = joined
         else:
-            later = joined.select(F.col("id").alias("root"), F.col("root").alias("next"))
+            later = near.select(F.col("id").alias("root"), F.col("root").alias("next"))
             roots = checkpointed(roots.join(later, "root", "left").select("id", F.coalesce("next", "root").alias("root")))
         for end in ("a", "b"):
-            edges = edges.join(joined.select(F.col("id").alias(end), F.col("root").alias(f"_{end}")), end)
+            edges = edges.join(near.select(F.col("id").alias(end), F.col("root").alias(f"_{end}")), end)
         edges = checkpointed(edges.select(F.col("_a").alias("a"), F.col("_b").alias("b")).where("a != b").distinct())
         if edges.isEmpty():
             return roots

@@ -32,7 +32,7 @@ PLACES = 64
 FACTORS = mixed(np.arange(1, PLACES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 PLACE_KEYS = mixed(np.arange(1001, PLACES + 1001, dtype=np.uint64))
 TREES = 16
-CROWD = 600
+CROWD = 1000
 SIGNS_AT_ONCE = 8_000_000
 
 
