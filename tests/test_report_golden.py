@@ -1,6 +1,7 @@
 """Hand-worked window report cases: default and compatible semantics, analytic columns, tokens."""
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -152,12 +153,8 @@ def brute_force_token(text):
     words = text.split(",")
     while words and words[-1] == "":
         words.pop()
-    best, best_count = "", 0
-    for i, w in enumerate(words):
-        count = words[i:].count(w)
-        if count > best_count:
-            best, best_count = w, count
-    return best
+    counts = Counter(words)
+    return min(counts, key=lambda word: (-counts[word], words.index(word)), default="")
 
 
 def test_token_matches_brute_force(spark):

@@ -31,7 +31,7 @@ def location_requests(configs: DataFrame) -> DataFrame:
 def whole_seconds(text: Column) -> Column:
     """A positive base-10 integer written with digits only (spaces around allowed), else null."""
     t = F.trim(text)
-    value = F.when(t.rlike("^[0-9]+$"), t.try_cast("int"))
+    value = F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("int"))
     return F.when(value > 0, value)
 
 

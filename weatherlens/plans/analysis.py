@@ -100,9 +100,9 @@ def approx_top_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.top_descriptions(_t(spark, data_dir, "observations"))
 
 
-def temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly temperature forecast for the last twelve hours of the data."""
-    return forecast.temperature_forecast(_t(spark, data_dir, "observations"))
+def temperature_forecast(spark: SparkSession, data_dir: str, start: str = "2026-03-04 12:00:00+00:00") -> DataFrame:
+    """Hourly temperature forecast for the twelve hours from ``start``, from the hours before it."""
+    return forecast.temperature_forecast(_t(spark, data_dir, "observations"), start=start)
 
 
 # Poller configuration

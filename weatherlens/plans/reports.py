@@ -64,8 +64,9 @@ def report_by_city_id(spark: SparkSession, data_dir: str, period: int | str = 60
 
 
 def report_by_measurement_time(spark: SparkSession, data_dir: str, period: int | str = 60) -> DataFrame:
-    """The window report windowed on the measurement time ``dt`` instead of the poll time."""
-    return report.window_report(_obs(spark, data_dir), period, window_on=F.timestamp_seconds("dt"))
+    """The window report windowed on the measurement time ``dt`` instead of the poll time; times after the year 9999 count as null."""
+    seconds = F.when(F.abs("dt") < 253_402_300_800, F.col("dt"))
+    return report.window_report(_obs(spark, data_dir), period, window_on=F.timestamp_seconds(seconds))
 
 
 def window_all_measures(spark: SparkSession, data_dir: str, period: int | str = 60) -> DataFrame:

@@ -34,7 +34,7 @@ def stream_responses(spark: SparkSession, folder: str, max_files_per_trigger: in
 
 def _new_attempts(spark: SparkSession, records: DataFrame, folder: str, batch_id: int) -> DataFrame:
     """Archive records whose fetch id no earlier batch archived (only their fetch dates are read)."""
-    if not tables._exists(spark, folder):
+    if not tables.exists(spark, folder):
         return records
     dates = records.select("fetch_date").distinct()
     seen = (spark.read.parquet(folder).join(dates, "fetch_date", "left_semi")
@@ -52,7 +52,7 @@ def start_ingest(responses: DataFrame, folders: IngestFolders, checkpoint: str,
         archive.write_archive(records, folders.archive, run_id=batch_id)
         classified = classify(batch).persist()
         try:
-            write_outputs(classified, folders, run_id=batch_id)
+            write_outputs(classified, folders, run_id=batch_id, keep_landed=True)
         finally:
             classified.unpersist()
 
@@ -81,12 +81,15 @@ def start_landing_loader(spark: SparkSession, landing_folder: str, table: str, c
 
 def start_landing_report(spark: SparkSession, landing_folder: str, table: str, checkpoint: str,
                          period: int | str = 60, max_files_per_trigger: int | None = None,
-                         available_now: bool = False, interval: str | None = None) -> StreamingQuery:
-    """The live report over landing files as they arrive (complete mode, late files revise windows)."""
+                         available_now: bool = False, interval: str | None = None, compat: bool = False) -> StreamingQuery:
+    """The live report over landing files as they arrive (complete mode, late files revise windows).
+
+    ``compat`` reports by the compatible rules, as in the batch report.
+    """
     from weatherlens.streaming.report import start_report
 
     rows = landing.stream_landing(spark, landing_folder, max_files_per_trigger=max_files_per_trigger)
-    return start_report(rows, table, checkpoint, period, available_now=available_now, interval=interval)
+    return start_report(rows, table, checkpoint, period, compat=compat, available_now=available_now, interval=interval)
 
 
 def start_landing_watermark_report(spark: SparkSession, landing_folder: str, table: str, checkpoint: str,

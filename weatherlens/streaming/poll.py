@@ -11,12 +11,24 @@ observation) and replaces its own partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weatherlens.sources.fetch import Fetch, enabled_requests, fetch_payloads
 
-BATCH_ID_SHIFT = 40
+# A fetch id holds the poll, the task and the row within the task.
+POLL_BITS, TASK_BITS, ROW_BITS = 25, 14, 24
+
+
+def fetch_ids(poll: int) -> Column:
+    """Ids for the rows of one poll, unique across tasks and polls; fails when a part outgrows its bits."""
+    if poll >= 1 << POLL_BITS:
+        raise ValueError(f"poll {poll} has no room in a fetch id")
+    place = F.monotonically_increasing_id()  # the task from bit 33 on, then the row
+    task, row = F.shiftright(place, 33), place.bitwiseAND(F.lit((1 << 33) - 1))
+    fits = (task < 1 << TASK_BITS) & (row < 1 << ROW_BITS)
+    packed = F.lit(poll << TASK_BITS + ROW_BITS) + F.shiftleft(task, ROW_BITS) + row
+    return F.when(fits, packed).otherwise(F.raise_error(F.lit("a poll has too many tasks or rows for its fetch ids")).cast("bigint"))
 
 
 def start_poller(spark: SparkSession, locations_path: str, fetch: Fetch, responses: str, checkpoint: str,
@@ -27,8 +39,7 @@ def start_poller(spark: SparkSession, locations_path: str, fetch: Fetch, respons
     def poll(batch: DataFrame, batch_id: int) -> None:
         locations = spark.read.parquet(locations_path)
         envelopes = fetch_payloads(enabled_requests(locations), fetch, partitions=partitions)
-        fetch_id = F.lit(batch_id << BATCH_ID_SHIFT) + F.monotonically_increasing_id()
-        (envelopes.select(fetch_id.alias("fetch_id"), "query", "fetched_at", "payload", "error",
+        (envelopes.select(fetch_ids(batch_id).alias("fetch_id"), "query", "fetched_at", "payload", "error",
                           F.lit(batch_id).cast("bigint").alias("poll_batch"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("poll_batch").parquet(responses))
