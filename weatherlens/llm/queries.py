@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from weatherlens.llm import chat, language, leaks, near_duplicates, packing, pseudonyms, quality, sharding, toxicity
+from weatherlens.llm import chat, language, leaks, licences, near_duplicates, packing, pseudonyms, quality, sharding, toxicity
 from weatherlens.llm.storage import hinted, table
 
 
@@ -76,3 +76,8 @@ def toxicity_scores(spark: SparkSession, folder: str, sample: int = 20_000) -> D
 def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near duplicates and whether it is the one to keep."""
     return near_duplicates.near_duplicate_groups(table(spark, folder, "documents"))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence notice in the documents, with its family."""
+    return licences.licence_notices(table(spark, folder, "documents"))
