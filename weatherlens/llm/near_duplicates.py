@@ -106,12 +106,16 @@ def _linked(similar: np.ndarray) -> np.ndarray:
 
 
 def _clumps(least_agreement: float):
-    """Members of a node whose signatures connect them: (clump, class), where equal clumps of different nodes get one name."""
+    """Members of a node whose signatures connect them: (clump, class), where equal clumps of different nodes get one name.
+
+    Members with one ``root`` are linked already and need no comparison with each other.
+    """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for node in groups(batches, "node"):
             signatures, members = _signatures(node), np.array(node["class"].to_pylist(), object)
             close = np.array([(signatures == row).mean(axis=1) >= least_agreement for row in signatures])
-            np.fill_diagonal(close, False)
+            root = node["root"].to_numpy()
+            close &= root[:, None] != root
             some = close.any(axis=0)
             if not some.any():
                 continue
@@ -170,8 +174,16 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([f(s) for s in sets], pa.binary()) for f in (class_key, np.ndarray.tobytes)], ["class", "shingles"])
 
 
-def _together(rows: DataFrame, key: str) -> DataFrame:
-    return rows.repartition(key).sortWithinPartitions(key)
+def _together(rows: DataFrame, key: str, tasks: int) -> DataFrame:
+    """Rows with equal ``key`` side by side, in at most ``tasks`` partitions where the session's shuffles have more."""
+    return rows.repartition(key).coalesce(tasks).sortWithinPartitions(key)
+
+
+def _rooted(rows: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """The rows with the ``root`` of their class's component; a class without links is its own."""
+    if roots is None:
+        return rows.withColumn("root", F.col("class"))
+    return rows.join(roots.withColumnRenamed("id", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
 
 
 def _sized(nodes: DataFrame) -> DataFrame:
@@ -193,7 +205,7 @@ def _split_by_root(crowded: DataFrame, roots: DataFrame) -> tuple[DataFrame, Dat
     that could still join components meet.  The second result has the nodes
     with more strangers, which have to be branched further.
     """
-    rows = crowded.join(roots.withColumnRenamed("id", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
+    rows = _rooted(crowded, roots)
     largest = (rows.groupBy("node", "root").count().groupBy("node")
                .agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.max("count").alias("main_size")))
     rows = checkpointed(rows.join(largest, "node").withColumn("strangers", F.col("size") - F.col("main_size")).where("strangers > 0"))
@@ -205,36 +217,38 @@ def _split_by_root(crowded: DataFrame, roots: DataFrame) -> tuple[DataFrame, Dat
             rows.where(F.col("strangers") > CROWD).select("node", "class", "signature"))
 
 
-def _links(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Spanning links between classes at ``percent`` or more of similarity."""
-    similarity = percent / 100
-    signatures = classes.select("class", "signature")
-    nodes, found = signatures.mapInArrow(_descend(similarity, 2), "node bigint, class binary").distinct(), None
+def _linked_classes(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Every class with a link at ``percent`` or more of similarity, as ``id``, and the ``root`` that its component shares.
+
+    Each turn goes one level deeper into the crowded nodes.  It also compares
+    the strangers that the level above left facing a large component.
+    """
+    similarity, signatures = percent / 100, classes.select("class", "signature")
+    tasks = 24 + classes.count() // 2000
+    nodes, roots, facing = signatures.mapInArrow(_descend(similarity, 2), "node bigint, class binary"), None, None
     while True:
-        rows = checkpointed(_sized(checkpointed(nodes)).join(signatures, "class"))
-        links = _compared(docs, classes, _dealt(rows), percent)
-        found = links if found is None else found.union(links)
+        rows = checkpointed(_sized(checkpointed(nodes.distinct().coalesce(tasks))).join(signatures, "class").coalesce(tasks))
+        dealt = _dealt(rows).select("node", "class", "signature")
+        links = _compared(docs, classes, _rooted(dealt.union(facing) if facing else dealt, roots), percent, tasks)
+        roots = components(links.union(roots.select("id", "root")) if roots else links)
         crowded = rows.where(F.col("size") > CROWD)
         if crowded.isEmpty():
-            return found
-        facing, deeper = _split_by_root(crowded, components(found))
-        found = found.union(_compared(docs, classes, facing, percent))
-        if deeper.isEmpty():
-            return found
-        nodes = deeper.mapInArrow(_descend(similarity, 1), "node bigint, class binary").distinct()
+            return roots
+        facing, deeper = _split_by_root(crowded, roots)
+        nodes = deeper.mapInArrow(_descend(similarity, 1), "node bigint, class binary")
 
 
-def _compared(docs: DataFrame, classes: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Compare the members of each node, first by signature, then by full sets; spanning links (a, b)."""
+def _compared(docs: DataFrame, classes: DataFrame, nodes: DataFrame, percent: int, tasks: int) -> DataFrame:
+    """Compare the members of each node, first by signature, then by full sets; links (a, b) that span what is similar."""
     similarity = percent / 100
     least_agreement = similarity - 3.5 * (similarity * (1 - similarity) / PLACES) ** 0.5
-    clumps = checkpointed(_together(nodes.select("node", "class", "signature"), "node")
-                          .mapInArrow(_clumps(least_agreement), "clump bigint, class binary").distinct())
-    wanted = checkpointed(clumps.select("class").distinct().join(classes, "class").select("doc_id"))
+    members = nodes.select("node", "class", "signature", F.xxhash64("root").alias("root"))
+    clumps = checkpointed(_together(members, "node", tasks).mapInArrow(_clumps(least_agreement), "clump bigint, class binary").distinct().coalesce(tasks))
+    wanted = checkpointed(clumps.select("class").distinct().join(classes, "class").select("doc_id").coalesce(tasks))
     texts = docs.join(hinted(wanted, 500_000), "doc_id", "left_semi")
     sets = texts.select("text").mapInArrow(_full_sets, "class binary, shingles binary").dropDuplicates(["class"])
-    return checkpointed(_together(clumps.join(sets, "class").select("clump", "class", "shingles"), "clump")
-                        .mapInArrow(_confirm(percent), "a binary, b binary").distinct())
+    return checkpointed(_together(clumps.join(sets, "class").select("clump", "class", "shingles"), "clump", tasks)
+                        .mapInArrow(_confirm(percent), "a binary, b binary").distinct().coalesce(tasks))
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -251,7 +265,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     described = checkpointed(rows.mapInArrow(_described, "doc_id bigint, n_shingles bigint, class binary, signature binary"))
     classes = checkpointed(described.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")))
-    roots = components(_links(rows, classes, percent)).withColumnRenamed("id", "class")
+    roots = _linked_classes(rows, classes, percent).withColumnRenamed("id", "class")
     linked = checkpointed(classes.select("class", "doc_id").join(roots, "class"))
     smallest = linked.groupBy("root").agg(F.min("doc_id").alias("_least"))
     least = linked.join(smallest, "root").select("class", "_least")
