@@ -1,15 +1,23 @@
 """Licence notices in documents, by a trained paragraph classifier that templates confirm.
 
 Each line is a paragraph.  A logistic regression over hashed words and word
-pairs names its licence family or ``unknown``, which it learns from ordinary
-paragraphs.  A named family counts only if the paragraph also shares enough
-word pairs with one of the family's templates.
+pairs names its licence family or ``unknown``.  It learns from paragraphs of
+the documents themselves: half of a small sample stay as they are, the others
+get a notice in front of their first words.  Paragraphs that it did not learn
+from calibrate the chance that a paragraph is a notice at all.  A notice also
+has to share enough words and word pairs with one of its family's templates.
 """
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, functions as F
 
+from weatherlens.llm.storage import checkpointed
+
 # Usual wording of licence notices by family.
 TEMPLATES = {
     "apache": ["Licensed under the Apache License, Version 2.0."],
@@ -18,36 +26,76 @@ TEMPLATES = {
             "This work is licensed under the GNU General Public License, version 3."],
     "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
     "creative commons": ["This work is licensed under a Creative Commons Attribution 4.0 International License.", "Licensed under CC BY-NC 4.0."],
+    "all rights reserved": ["All rights reserved."],
 }
-UNKNOWN = "unknown"
+FAMILIES = ["unknown", *TEMPLATES]
+NOTICES = [(FAMILIES.index(family), text) for family, own in TEMPLATES.items() for text in own]
+MENTION = "(?i)licen[sc]|permission|redistribut|rights reserved"
 
 
 def _terms(text: Column) -> Column:
+    """The words of a text, lower-cased, and its pairs of neighbouring words."""
     words = F.array_remove(F.split(F.lower(text), "[^a-z0-9]+"), "")
     pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b))
     return F.concat(words, F.filter(pairs, lambda p: p.contains(" ")))
 
 
-def licence_notices(docs: DataFrame, least_share: float = 0.5, sample: int = 2000) -> DataFrame:
-    """One row per licence notice: doc_id, ``line`` (from 0), ``family``, ``chance`` and ``share`` of a template's terms.
+def _examples(docs: DataFrame, sample: int) -> DataFrame:
+    """(label, terms, learn): one paragraph of each of about ``sample`` documents, half of them with a notice, and the bare templates."""
+    def draw(what: str, below: int) -> Column:
+        return F.pmod(F.xxhash64("text", F.lit(what)), F.lit(below)).cast("int")
+
+    share = min(1.0, sample / max(docs.count(), 1))
+    plain = F.filter(F.split("text", "\n"), lambda p: p.rlike("[A-Za-z]") & ~p.rlike(MENTION))
+    drawn = docs.select("text").where(draw("document", 1 << 30) < int(share * (1 << 30))).select("text", plain.alias("plain")).where(F.size("plain") > 0)
+    own = F.get("plain", F.pmod(F.xxhash64("text"), F.size("plain")).cast("int"))
+    notices = F.array(*[F.struct(F.lit(float(label)).alias("label"), F.lit(text).alias("text")) for label, text in NOTICES])
+    notice = F.when(draw("kind", 2) == 0, F.get(notices, draw("notice", len(NOTICES))))
+    first_words = F.array_join(F.slice(F.split(own, " "), 1, draw("words", 12)), " ")
+    text = F.when(notice.isNull(), own).otherwise(F.concat_ws(" ", notice["text"], first_words))
+    made = drawn.select(F.coalesce(notice["label"], F.lit(0.0)).alias("label"), _terms(text).alias("terms"), (draw("use", 3) > 0).alias("learn"))
+    bare = docs.sparkSession.createDataFrame([(0.0, ""), *[(float(label), text) for label, text in NOTICES]], "label double, text string")
+    return checkpointed(made.unionByName(bare.select("label", _terms(F.col("text")).alias("terms"), F.explode(F.array(F.lit(True), F.lit(False))).alias("learn"))))
+
+
+def _margin(probability: Column) -> Column:
+    """How far the likeliest family is ahead of ``unknown``, in log odds."""
+    chances = vector_to_array(probability)
+    return F.log((F.array_max(F.slice(chances, 2, len(TEMPLATES))) + 1e-9) / (chances[0] + 1e-9))
+
+
+def train(docs: DataFrame, sample: int = 3000) -> tuple[PipelineModel, float, float]:
+    """The classifier, and slope and offset that turn its margin into the log odds of a notice.
 
-    ``sample`` paragraphs at most teach the unknown class.  Null and empty texts have no notices.
+    ``sample`` bounds the number of documents, drawn from all, that it learns from.
     """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import HashingTF
-    from pyspark.ml.functions import vector_to_array
+    examples = _examples(docs, sample)
+    model = Pipeline(stages=[HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 14, binary=True),
+                             LogisticRegression(regParam=0.003, maxIter=40, family="multinomial")]).fit(examples.where("learn"))
+    unseen = model.transform(examples.where("not learn")).select((F.col("label") > 0).cast("double").alias("label"), _margin(F.col("probability")).alias("margin"))
+    scale = LogisticRegression(regParam=0.001).fit(VectorAssembler(inputCols=["margin"], outputCol="features").transform(unseen))
+    return model, float(scale.coefficients[0]), float(scale.intercept)
 
-    spark, families = docs.sparkSession, [UNKNOWN, *TEMPLATES]
-    notices = spark.createDataFrame([(float(families.index(f)), t) for f, own in TEMPLATES.items() for t in own], "label double, text string")
+
+def licence_notices(docs: DataFrame, least_chance: float = 0.5, least_share: float = 0.5, sample: int = 3000) -> DataFrame:
+    """One row per licence notice: doc_id, ``line`` (from 0), ``family``, ``chance`` and ``share``.
+
+    ``chance`` is the calibrated chance that the line is a notice, and ``share``
+    the part of the best template's words and word pairs that it has.  Null and
+    empty texts have no notices; repeated rows are each reported, also those
+    without a doc_id.  Other columns of ``docs`` are not used.
+    """
+    model, slope, offset = train(docs, sample)
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text")).where("text rlike '[A-Za-z]'")
-    known = notices.select("label", _terms(F.col("text")).alias("terms"))
-    plain = lines.limit(sample).where("not lower(text) rlike 'licen[sc]e|permission|redistribut'").select(F.lit(0.0).alias("label"), _terms(F.col("text")).alias("terms"))
-    training = known.withColumn("weight", F.lit(50.0)).union(plain.withColumn("weight", F.lit(1.0)))
-    model = Pipeline(stages=[HashingTF(inputCol="terms", outputCol="features", numFeatures=4096, binary=True),
-                             LogisticRegression(weightCol="weight", regParam=0.01, maxIter=30, family="multinomial")]).fit(training)
-    named = model.transform(lines.select("doc_id", "line", _terms(F.col("text")).alias("terms"))).where("prediction > 0")
-    share = F.greatest(F.lit(0.0), *[F.when(F.col("prediction") == r["label"], F.size(F.array_intersect("terms", F.lit(r["terms"]))) / len(set(r["terms"])))
-                                     for r in known.collect()])
-    return named.select("doc_id", "line", F.element_at(F.lit(families), F.col("prediction").cast("int") + 1).alias("family"),
-                        F.array_max(vector_to_array("probability")).alias("chance"), share.alias("share")).where(F.col("share") >= least_share)
+    found = model.transform(lines.select("doc_id", "line", _terms(F.col("text")).alias("terms")))
+    chances = vector_to_array("probability")
+    best = F.array_position(chances, F.array_max(F.slice(chances, 2, len(TEMPLATES)))).cast("int")
+    named = found.select("doc_id", "line", "terms", F.element_at(F.lit(FAMILIES), best).alias("family"),
+                         (1 / (1 + F.exp(-(slope * _margin(F.col("probability")) + offset)))).alias("chance")).where(F.col("chance") >= least_chance)
+
+    def shared(text: str) -> Column:
+        own = F.array_distinct(_terms(F.lit(text)))
+        return F.size(F.array_intersect("terms", own)) / F.size(own)
+
+    share = F.greatest(F.lit(0.0), *[F.when(F.col("family") == FAMILIES[label], shared(text)) for label, text in NOTICES])
+    return named.select("doc_id", "line", "family", "chance", share.alias("share")).where(F.col("share") >= least_share)
