@@ -179,13 +179,6 @@ def _together(rows: DataFrame, key: str, tasks: int) -> DataFrame:
     return rows.repartition(key).coalesce(tasks).sortWithinPartitions(key)
 
 
-def _rooted(rows: DataFrame, roots: DataFrame | None) -> DataFrame:
-    """The rows with the ``root`` of their class's component; a class without links is its own."""
-    if roots is None:
-        return rows.withColumn("root", F.col("class"))
-    return rows.join(roots.withColumnRenamed("id", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
-
-
 def _sized(nodes: DataFrame) -> DataFrame:
     """The rows of nodes with two members or more, with their node's ``size``."""
     return nodes.join(nodes.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"), "node")
@@ -197,23 +190,22 @@ def _dealt(rows: DataFrame) -> DataFrame:
     return rows.withColumn("node", F.when(F.col("size") <= CROWD, F.col("node")).otherwise(F.xxhash64("node", block)))
 
 
-def _split_by_root(crowded: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Crowded nodes in which some members are not linked to the node's largest component yet.
+def _split_by_root(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Crowded nodes in which some members are not linked to the node's largest component yet, from rows with their ``root``.
 
     Where those strangers are at most CROWD, the first result puts all of them
     into nodes with one part of the largest component each, so that all pairs
     that could still join components meet.  The second result has the nodes
     with more strangers, which have to be branched further.
     """
-    rows = _rooted(crowded, roots)
     largest = (rows.groupBy("node", "root").count().groupBy("node")
                .agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.max("count").alias("main_size")))
     rows = checkpointed(rows.join(largest, "node").withColumn("strangers", F.col("size") - F.col("main_size")).where("strangers > 0"))
     parts = F.ceil(F.col("main_size") / CROWD)
     own_part = F.array(F.pmod(F.xxhash64("class", "node"), parts))
     part = F.explode(F.when(F.col("root") == F.col("main"), own_part).otherwise(F.sequence(F.lit(0).cast("bigint"), parts - 1)))
-    facing = rows.where(F.col("strangers") <= CROWD).select("node", "class", "signature", part.alias("part"))
-    return (facing.select(F.xxhash64("node", "part").alias("node"), "class", "signature"),
+    facing = rows.where(F.col("strangers") <= CROWD).select("node", "class", "signature", "root", part.alias("part"))
+    return (facing.select(F.xxhash64("node", "part").alias("node"), "class", "signature", "root"),
             rows.where(F.col("strangers") > CROWD).select("node", "class", "signature"))
 
 
@@ -221,20 +213,24 @@ def _linked_classes(docs: DataFrame, classes: DataFrame, percent: int) -> DataFr
     """Every class with a link at ``percent`` or more of similarity, as ``id``, and the ``root`` that its component shares.
 
     Each turn goes one level deeper into the crowded nodes.  It also compares
-    the strangers that the level above left facing a large component.
+    the strangers that the level above left facing a large component.  The root
+    of a class is looked up once a turn, not in every node that holds the class.
     """
-    similarity, signatures = percent / 100, classes.select("class", "signature")
-    tasks = 24 + classes.count() // 2000
-    nodes, roots, facing = signatures.mapInArrow(_descend(similarity, 2), "node bigint, class binary"), None, None
+    similarity, tasks = percent / 100, 24 + classes.count() // 2000
+    members = classes.select("class", "signature", F.col("class").alias("root"))
+    nodes, roots, facing = members.mapInArrow(_descend(similarity, 2), "node bigint, class binary"), None, None
     while True:
-        rows = checkpointed(_sized(checkpointed(nodes.distinct().coalesce(tasks))).join(signatures, "class").coalesce(tasks))
-        dealt = _dealt(rows).select("node", "class", "signature")
-        links = _compared(docs, classes, _rooted(dealt.union(facing) if facing else dealt, roots), percent, tasks)
+        rows = checkpointed(_sized(checkpointed(nodes.distinct().coalesce(tasks))).join(members, "class").coalesce(tasks))
+        dealt = _dealt(rows).select("node", "class", "signature", "root")
+        links = _compared(docs, classes, dealt.union(facing) if facing else dealt, percent, tasks)
         roots = components(links.union(roots.select("id", "root")) if roots else links)
         crowded = rows.where(F.col("size") > CROWD)
         if crowded.isEmpty():
             return roots
-        facing, deeper = _split_by_root(crowded, roots)
+        members = checkpointed(crowded.select("class", "signature").dropDuplicates(["class"])
+                               .join(roots.withColumnRenamed("id", "class"), "class", "left")
+                               .withColumn("root", F.coalesce("root", "class")).coalesce(tasks))
+        facing, deeper = _split_by_root(crowded.select("node", "class", "size").join(members, "class"))
         nodes = deeper.mapInArrow(_descend(similarity, 1), "node bigint, class binary")
 
 
