@@ -33,11 +33,18 @@ NOTICES = [(FAMILIES.index(family), text) for family, own in TEMPLATES.items() f
 MENTION = "(?i)licen[sc]|permission|redistribut|rights reserved"
 
 
+def _once(column: Column) -> Column:
+    """``column`` from a generator: the optimizer then copies it neither into later expressions nor into filters, however often they use it."""
+    return F.explode(F.array(column))
+
+
 def _terms(text: Column) -> Column:
     """The words of a text, lower-cased, and its pairs of neighbouring words."""
-    words = F.array_remove(F.split(F.lower(text), "[^a-z0-9]+"), "")
-    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b))
-    return F.concat(words, F.filter(pairs, lambda p: p.contains(" ")))
+    def with_pairs(words: Column) -> Column:
+        pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b))
+        return F.concat(words, F.filter(pairs, lambda p: p.contains(" ")))
+
+    return F.transform(F.array(F.array_remove(F.split(F.lower(text), "[^a-z0-9]+"), "")), with_pairs)[0]
 
 
 def _examples(docs: DataFrame, sample: int) -> DataFrame:
@@ -47,20 +54,20 @@ def _examples(docs: DataFrame, sample: int) -> DataFrame:
 
     share = min(1.0, sample / max(docs.count(), 1))
     plain = F.filter(F.split("text", "\n"), lambda p: p.rlike("[A-Za-z]") & ~p.rlike(MENTION))
-    drawn = docs.select("text").where(draw("document", 1 << 30) < int(share * (1 << 30))).select("text", plain.alias("plain")).where(F.size("plain") > 0)
+    drawn = docs.select("text").where(draw("document", 1 << 30) < int(share * (1 << 30))).select("text", _once(plain).alias("plain")).where(F.size("plain") > 0)
     own = F.get("plain", F.pmod(F.xxhash64("text"), F.size("plain")).cast("int"))
+    drawn = drawn.select("text", _once(own).alias("own"))
     notices = F.array(*[F.struct(F.lit(float(label)).alias("label"), F.lit(text).alias("text")) for label, text in NOTICES])
     notice = F.when(draw("kind", 2) == 0, F.get(notices, draw("notice", len(NOTICES))))
-    first_words = F.array_join(F.slice(F.split(own, " "), 1, draw("words", 12)), " ")
-    text = F.when(notice.isNull(), own).otherwise(F.concat_ws(" ", notice["text"], first_words))
+    first_words = F.array_join(F.slice(F.split("own", " "), 1, draw("words", 12)), " ")
+    text = F.when(notice.isNull(), F.col("own")).otherwise(F.concat_ws(" ", notice["text"], first_words))
     made = drawn.select(F.coalesce(notice["label"], F.lit(0.0)).alias("label"), _terms(text).alias("terms"), (draw("use", 3) > 0).alias("learn"))
     bare = docs.sparkSession.createDataFrame([(0.0, ""), *[(float(label), text) for label, text in NOTICES]], "label double, text string")
     return checkpointed(made.unionByName(bare.select("label", _terms(F.col("text")).alias("terms"), F.explode(F.array(F.lit(True), F.lit(False))).alias("learn"))))
 
 
-def _margin(probability: Column) -> Column:
+def _margin(chances: Column) -> Column:
     """How far the likeliest family is ahead of ``unknown``, in log odds."""
-    chances = vector_to_array(probability)
     return F.log((F.array_max(F.slice(chances, 2, len(TEMPLATES))) + 1e-9) / (chances[0] + 1e-9))
 
 
@@ -69,10 +76,10 @@ def train(docs: DataFrame, sample: int = 3000) -> tuple[PipelineModel, float, fl
 
     ``sample`` bounds the number of documents, drawn from all, that it learns from.
     """
-    examples = _examples(docs, sample)
+    examples = _examples(docs, sample).coalesce(4)
     model = Pipeline(stages=[HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 14, binary=True),
                              LogisticRegression(regParam=0.003, maxIter=40, family="multinomial")]).fit(examples.where("learn"))
-    unseen = model.transform(examples.where("not learn")).select((F.col("label") > 0).cast("double").alias("label"), _margin(F.col("probability")).alias("margin"))
+    unseen = model.transform(examples.where("not learn")).select((F.col("label") > 0).cast("double").alias("label"), _margin(vector_to_array("probability")).alias("margin"))
     scale = LogisticRegression(regParam=0.001).fit(VectorAssembler(inputCols=["margin"], outputCol="features").transform(unseen))
     return model, float(scale.coefficients[0]), float(scale.intercept)
 
@@ -87,11 +94,12 @@ def licence_notices(docs: DataFrame, least_chance: float = 0.5, least_share: flo
     """
     model, slope, offset = train(docs, sample)
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text")).where("text rlike '[A-Za-z]'")
-    found = model.transform(lines.select("doc_id", "line", _terms(F.col("text")).alias("terms")))
-    chances = vector_to_array("probability")
-    best = F.array_position(chances, F.array_max(F.slice(chances, 2, len(TEMPLATES)))).cast("int")
-    named = found.select("doc_id", "line", "terms", F.element_at(F.lit(FAMILIES), best).alias("family"),
-                         (1 / (1 + F.exp(-(slope * _margin(F.col("probability")) + offset)))).alias("chance")).where(F.col("chance") >= least_chance)
+    found = model.transform(lines.withColumn("terms", _terms(F.col("text"))))
+    found = found.select("doc_id", "line", "text", _once(vector_to_array("probability")).alias("chances"))
+    families = F.slice("chances", 2, len(TEMPLATES))
+    best = F.array_position("chances", F.array_max(families)).cast("int")
+    named = (found.withColumn("chance", 1 / (1 + F.exp(-(slope * _margin(F.col("chances")) + offset)))).where(F.col("chance") >= least_chance)
+             .select("doc_id", "line", _once(_terms(F.col("text"))).alias("terms"), F.element_at(F.lit(FAMILIES), best).alias("family"), "chance"))
 
     def shared(text: str) -> Column:
         own = F.array_distinct(_terms(F.lit(text)))
