@@ -41,8 +41,8 @@ def _once(column: Column) -> Column:
 def _terms(text: Column) -> Column:
     """The words of a text, lower-cased, and its pairs of neighbouring words."""
     def with_pairs(words: Column) -> Column:
-        pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b))
-        return F.concat(words, F.filter(pairs, lambda p: p.contains(" ")))
+        count = F.greatest(F.size(words) - 1, F.lit(0))
+        return F.concat(words, F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat(a, F.lit(" "), b)))
 
     return F.transform(F.array(F.array_remove(F.split(F.lower(text), "[^a-z0-9]+"), "")), with_pairs)[0]
 
