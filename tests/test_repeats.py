@@ -61,3 +61,17 @@ def test_backfill_empties_a_day_without_rows(spark, scratch):
 def test_a_number_with_a_line_break_is_no_setting(spark):
     rows = spark.createDataFrame([("15",), ("15\n",)], "s string")
     assert [r.v for r in rows.select(config.whole_seconds(F.col("s")).alias("v")).collect()] == [15, None]
+
+
+def test_merges_read_only_the_range_they_touch_and_survive_empty_batches(spark, scratch):
+    table = scratch + "/latest"
+    rows = lambda *r: spark.createDataFrame(r, "id bigint, part_of int, datetime timestamp, temp double")
+    merge = lambda df: tables.merge_into(spark, table, df, ["id"], F.col("part_of"), newest_by="datetime")
+    merge(rows((1, 0, NOON, 1.0)).limit(0))
+    merge(rows((1, 0, NOON, 1.0), (2, 7, NOON, 2.0)))
+    merge(rows((1, 0, NOON, 9.0)).limit(0))
+    # A file that no reader can parse, made up for the test, shows that partition 7 is not read.
+    with open(f"{table}/part=7/part-broken.parquet", "w") as file:
+        file.write("not parquet")
+    merge(rows((1, 0, NOON + dt.timedelta(minutes=1), 3.0), (3, 0, NOON, 4.0)))
+    assert sorted((r.id, r.temp) for r in spark.read.parquet(f"{table}/part=0").collect()) == [(1, 3.0), (3, 4.0)]

@@ -64,24 +64,24 @@ def consecutive_pairs(times: DataFrame, key: str, ts: str) -> DataFrame:
     """Each pair of consecutive distinct times per key: (key, prev, next).
 
     Rather than sorting a whole key's timeline in one task, the timeline is cut
-    into UTC days: one window partitioned by (key, day) gives the pairs inside
-    a day (equal neighbours are repeats and skipped) and each day's first and
-    last time.  Pairs that straddle days link the last time of one non-empty
-    day to the first time of the next, from the much smaller per-day rows.
+    into hours: one window partitioned by (key, hour) gives the pairs inside
+    an hour (equal neighbours are repeats and skipped) and each hour's first and
+    last time.  Pairs that straddle hours link the last time of one non-empty
+    hour to the first time of the next, from the much smaller per-hour rows.
     """
     t = (times.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
-         .select(key, ts, utc_date(F.col(ts)).alias("_day"))
-         .repartition(key, "_day"))
-    in_day = Window.partitionBy(key, "_day").orderBy(ts)
-    whole_day = Window.partitionBy(key, "_day")
-    ranked = (t.withColumn("_prev", F.lag(ts).over(in_day))
-              .withColumn("_rn", F.row_number().over(in_day))
-              .withColumn("_first", F.min(ts).over(whole_day))
-              .withColumn("_last", F.max(ts).over(whole_day)))
+         .select(key, ts, F.floor(F.unix_seconds(ts) / 3600).alias("_hour"))
+         .repartition(key, "_hour"))
+    in_hour = Window.partitionBy(key, "_hour").orderBy(ts)
+    whole_hour = Window.partitionBy(key, "_hour")
+    ranked = (t.withColumn("_prev", F.lag(ts).over(in_hour))
+              .withColumn("_rn", F.row_number().over(in_hour))
+              .withColumn("_first", F.min(ts).over(whole_hour))
+              .withColumn("_last", F.max(ts).over(whole_hour)))
     inner = (ranked.where(F.col("_prev").isNotNull() & (F.col("_prev") != F.col(ts)))
              .select(key, F.col("_prev").alias("prev"), F.col(ts).alias("next")))
-    days = ranked.where(F.col("_rn") == 1).select(key, "_day", "_first", "_last")
-    across = (days.withColumn("prev", F.lag("_last").over(Window.partitionBy(key).orderBy("_day")))
+    hours = ranked.where(F.col("_rn") == 1).select(key, "_hour", "_first", "_last")
+    across = (hours.withColumn("prev", F.lag("_last").over(Window.partitionBy(key).orderBy("_hour")))
               .where(F.col("prev").isNotNull())
               .select(key, "prev", F.col("_first").alias("next")))
     return inner.unionByName(across)

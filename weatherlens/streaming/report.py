@@ -32,6 +32,8 @@ from weatherlens.operators.observations import latest_observation
 from weatherlens.plans import tables
 from weatherlens.schemas import OBSERVATION_NAMES, observation_schema
 
+LATEST_BUCKETS = 16  # part of the stored layout of current-conditions tables: another number would store an id twice
+
 
 def stream_observations(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Observation files (Parquet) of ``folder`` as a stream, with the fixed observation schema."""
@@ -123,14 +125,14 @@ def start_watermark_report(obs: DataFrame, table: str, checkpoint: str, period:
     return _trigger(writer, available_now, interval).start(table)
 
 
-def start_latest_observation(obs: DataFrame, table: str, checkpoint: str, buckets: int = 16,
+def start_latest_observation(obs: DataFrame, table: str, checkpoint: str,
                              available_now: bool = False, interval: str | None = None) -> StreamingQuery:
     """Current conditions: per city id the latest observation, merged into a bucketed table."""
     latest = latest_observation(obs)
     spark = obs.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        tables.merge_into(spark, table, batch, ["id"], F.pmod(F.xxhash64("id"), F.lit(buckets)),
+        tables.merge_into(spark, table, batch, ["id"], F.pmod(F.xxhash64("id"), F.lit(LATEST_BUCKETS)),
                           newest_by="datetime")
 
     writer = latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
