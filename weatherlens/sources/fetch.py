@@ -18,8 +18,6 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from weatherlens.operators.config import _entries
-
 Fetch = Callable[[str], tuple]
 
 ENVELOPE_DDL = "query string, fetched_at timestamp, payload string, error string"
@@ -33,15 +31,15 @@ def enabled_requests(locations: DataFrame) -> DataFrame:
 
 
 def fetch_payloads(requests: DataFrame, fetch: Fetch, polls: int = 1,
-                   partitions: int | None = None) -> DataFrame:
+                   partitions: int = 32) -> DataFrame:
     """Call ``fetch`` once per request and poll round; one response envelope per call.
 
     ``requests`` needs a ``request`` column (the text sent); ``polls`` rounds
     are expanded with ``sequence`` so every (request, round) is one call.
+    ``partitions`` is how many tasks the calls are dealt to.
     """
     calls = requests.select("request", F.explode(F.sequence(F.lit(1), F.lit(polls))).alias("poll"))
-    if partitions:
-        calls = calls.repartition(partitions)
+    calls = calls.repartition(partitions)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -55,8 +53,3 @@ def fetch_payloads(requests: DataFrame, fetch: Fetch, polls: int = 1,
             yield pd.DataFrame(rows, columns=["query", "fetched_at", "payload", "error"])
 
     return calls.mapInPandas(run, ENVELOPE_DDL)
-
-
-def config_requests(configs: DataFrame) -> DataFrame:
-    """Trimmed request texts of every configured location list entry."""
-    return configs.select(F.explode(_entries(F.col("locations"))).alias("request"))
