@@ -70,6 +70,16 @@ def test_leaks_found_when_edited(spark, no_docs):
     assert leaks.leaked_items(no_docs, items).count() == leaks.leaked_items(docs, items.limit(0)).count() == 0
 
 
+def test_heavily_edited_leaks_beside_an_exact_copy(spark):
+    item = prose(100, 40).split()
+    copies = [" ".join(item), " ".join(w if (i + 1) % 5 else "changed" for i, w in enumerate(item)), " ".join(w if (i + 1) % 4 else "changed" for i, w in enumerate(item)),
+              " ".join(w if (i + 1) % 3 else f"{w} added" for i, w in enumerate(item)), " ".join(w if (i + 1) % 2 else f"{w} added" for i, w in enumerate(item))]
+    docs = spark.createDataFrame([(i, f"{prose(i)} {copy} {prose(i + 50)}", "en", "a") for i, copy in enumerate(copies)], SCHEMA)
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id bigint, text string")
+    assert {r.doc_id: r.score for r in leaks.leaked_items(docs, items).collect()} == pytest.approx({0: 1, 1: 0.625, 2: 0.525, 3: 0.675, 4: 0.525})
+    assert leaks.without_leaks(docs, items).count() == 0
+
+
 def test_language_on_texts_not_learned_from(spark, no_docs):
     words = {"en": "the and of with this that reading", "de": "der und das nicht schreiben über", "fr": "le des avec être nous ça", "es": "el los con niño está muy"}
     rows = [(i, " ".join(random.Random(i).choices(words[lang].split(), k=30)), lang, None) for i, lang in enumerate(list(words) * 40)]

@@ -1,9 +1,11 @@
 """Test items that leaked into training documents, exact, edited or paraphrased.
 
-A model trained on its own test items scores too well.  Rare word triples of
-the items serve as seeds: where a document holds one, the words around it are
+A model trained on its own test items scores too well.  Rare word pairs of the
+items serve as seeds: where a document holds one, the words around it are
 aligned with the item by Smith-Waterman, whose score allows for changed, added
-and dropped words.  Seeds are chosen by how many of all documents hold them.
+and dropped words.  Each such edit breaks few pairs, so a copy that reaches the
+least score keeps a known number of them.  Every item has so many seeds that no
+such copy can lack them all; which ones is chosen by how many documents hold them.
 
 The items are the query set.  They are taken in blocks of a stated number, and
 each block is sent to all executors and met by every document in place, so
@@ -13,6 +15,7 @@ task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import islice
 
@@ -23,7 +26,8 @@ from pyspark.sql import DataFrame, functions as F
 from weatherlens.llm.batches import parts_by_size
 from weatherlens.llm.shingles import NOT_ALPHANUMERIC, Words, runs
 
-SEED = 3
+SEED = 2
+LEAST_WORDS = 3
 FILTER_BITS = 20
 SIGNS_AT_ONCE = 8_000_000
 LEAKS = "doc_id bigint, item_id bigint, score double, first_word bigint, n_words bigint"
@@ -45,46 +49,50 @@ def alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
 
 
 class Items:
-    """A block of test items, and where each word triple stands in them."""
+    """A block of test items, and where each word pair stands in them."""
 
-    def __init__(self, rows: list[tuple[int, str]]):
+    def __init__(self, rows: list[tuple[int, str]], least_score: float):
         words = Words(NOT_ALPHANUMERIC)
-        self.ids = [item_id for item_id, _ in rows]
-        self.words = [words.hashes(text.lower()) for _, text in rows]
-        triples = [runs(w, SEED) for w in self.words]
-        self.place = np.concatenate([np.arange(len(t)) for t in triples])
-        self.item = np.repeat(np.arange(len(rows)), [len(t) for t in triples])
-        self._order(np.concatenate(triples))
-
-    def _order(self, triples: np.ndarray) -> None:
-        order = np.argsort(triples, kind="stable")
-        self.triples, self.place, self.item = triples[order], self.place[order], self.item[order]
+        hashed = [(item_id, words.hashes(text.lower())) for item_id, text in rows]
+        hashed = [(item_id, w) for item_id, w in hashed if len(w) >= LEAST_WORDS]
+        self.least_score = least_score
+        self.ids, self.words = [item_id for item_id, _ in hashed], [w for _, w in hashed]
+        self.own = [runs(w, SEED) for w in self.words]
+        # A score counts equal words less edits, and each edit ends at most one stretch of equal words.
+        self.unbroken = np.array([math.ceil(least_score * len(w) - 1e-9) - 1 for w in self.words], np.int64)
+        self.place = np.concatenate([np.arange(len(p)) for p in self.own] or [np.empty(0, np.int64)])
+        self.item = np.repeat(np.arange(len(self.own)), [len(p) for p in self.own])
+        self._order(np.concatenate(self.own or [np.empty(0, np.uint64)]))
+
+    def _order(self, pairs: np.ndarray) -> None:
+        order = np.argsort(pairs, kind="stable")
+        self.pairs, self.place, self.item = pairs[order], self.place[order], self.item[order]
         self.maybe = np.zeros(1 << FILTER_BITS, bool)
-        self.maybe[self.triples >> np.uint64(64 - FILTER_BITS)] = True
+        self.maybe[self.pairs >> np.uint64(64 - FILTER_BITS)] = True
 
     def keep_rare(self, documents: dict[int, int]) -> None:
-        """Keep each item's rarer half of triples as seeds; ``documents`` counts, by triple, the documents that hold it."""
-        held = np.array([documents.get(int(t), 0) for t in self.triples.view(np.int64)])
+        """Keep each item's rarest pairs as seeds, one more than a leak can lack; ``documents`` counts, by pair, the documents that hold it."""
+        held = np.array([documents.get(int(p), 0) for p in self.pairs.view(np.int64)])
         order = np.lexsort((self.place, held, self.item))
         starts = np.searchsorted(self.item[order], np.arange(len(self.ids) + 1))
         rank = np.arange(len(order)) - starts[self.item[order]]
-        kept = np.sort(order[2 * rank < np.diff(starts)[self.item[order]]])
-        triples, self.place, self.item = self.triples[kept], self.place[kept], self.item[kept]
-        self._order(triples)
+        kept = np.sort(order[rank <= (np.diff(starts) - self.unbroken)[self.item[order]]])
+        pairs, self.place, self.item = self.pairs[kept], self.place[kept], self.item[kept]
+        self._order(pairs)
 
-    def found(self, triples: np.ndarray) -> np.ndarray:
-        """Positions in a document's triples that may hold one of the block's, checked exactly."""
-        near = np.flatnonzero(self.maybe[triples >> np.uint64(64 - FILTER_BITS)])
-        at = np.minimum(np.searchsorted(self.triples, triples[near]), len(self.triples) - 1)
-        return near[self.triples[at] == triples[near]]
+    def found(self, pairs: np.ndarray) -> np.ndarray:
+        """Positions in a document's pairs that may hold one of the block's, checked exactly."""
+        near = np.flatnonzero(self.maybe[pairs >> np.uint64(64 - FILTER_BITS)])
+        at = np.minimum(np.searchsorted(self.pairs, pairs[near]), len(self.pairs) - 1)
+        return near[self.pairs[at] == pairs[near]]
 
-    def leaks(self, words: np.ndarray, least_score: float) -> list[tuple[int, float, int, int]]:
+    def leaks(self, words: np.ndarray) -> list[tuple[int, float, int, int]]:
         """Items that align with a part of the document: (item_id, score, first word, words), the best part for each."""
-        triples = runs(words, SEED)
-        hits = self.found(triples) if len(triples) and len(self.triples) else triples[:0]
+        pairs = runs(words, SEED)
+        hits = self.found(pairs) if len(pairs) and len(self.pairs) else pairs[:0]
         if not len(hits):
             return []
-        first, last = (np.searchsorted(self.triples, triples[hits], side) for side in ("left", "right"))
+        first, last = (np.searchsorted(self.pairs, pairs[hits], side) for side in ("left", "right"))
         seed = np.concatenate([np.arange(a, b) for a, b in zip(first, last, strict=True)])
         item, begin = self.item[seed], np.repeat(hits, last - first) - self.place[seed]
         order, best = np.lexsort((begin, item)), {}
@@ -92,26 +100,28 @@ class Items:
         parts = np.flatnonzero(np.diff(item, prepend=-1).astype(bool) | (np.diff(begin, prepend=0) > 8))
         for start, end in zip(parts, [*parts[1:], len(item)], strict=True):
             own = self.words[item[start]]
-            slack = 4 + len(own) // 4
+            slack = max(4 + len(own) // 4, len(own) - int(self.unbroken[item[start]]))
             low = max(0, int(begin[start]) - slack)
             high = int(begin[end - 1]) + len(own) + slack
+            if np.isin(self.own[item[start]], pairs[low:high - 1]).sum() < self.unbroken[item[start]]:
+                continue
             score, stop = alignment(own, words[low:high])
             share = score / len(own)
-            if share >= least_score and share > best.get(item[start], (0.0,))[0]:
+            if share >= self.least_score and share > best.get(item[start], (0.0,))[0]:
                 span = min(len(own), stop)
                 best[item[start]] = (share, low + stop - span, span)
         return [(self.ids[i], *found) for i, found in best.items()]
 
 
-def _blocks(documents: DataFrame, items: DataFrame, block: int) -> Iterator:
+def _blocks(documents: DataFrame, items: DataFrame, least_score: float, block: int) -> Iterator:
     """Blocks of items with their seeds chosen, each as a broadcast variable."""
     rows = ((r["item_id"], r["text"]) for r in items.where("text is not null").select("item_id", "text").toLocalIterator())
     while part := list(islice(rows, block)):
-        found = Items(part)
-        if not len(found.triples):
+        found = Items(part, least_score)
+        if not len(found.pairs):
             continue
         shared = documents.sparkSession.sparkContext.broadcast(found)
-        counts = documents.select("text").mapInArrow(_counter(shared), "triple bigint, documents bigint").groupBy("triple").sum("documents")
+        counts = documents.select("text").mapInArrow(_counter(shared), "pair bigint, documents bigint").groupBy("pair").sum("documents")
         found.keep_rare(dict(map(tuple, counts.collect())))
         yield documents.sparkSession.sparkContext.broadcast(found)
 
@@ -119,15 +129,15 @@ def _blocks(documents: DataFrame, items: DataFrame, block: int) -> Iterator:
 def _counter(shared):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, words = shared.value, Words(NOT_ALPHANUMERIC)
-        distinct = np.unique(items.triples)
+        distinct = np.unique(items.pairs)
         held = np.zeros(len(distinct), np.int64)
         for part in parts_by_size(batches, SIGNS_AT_ONCE):
             for text in part["text"].to_pylist():
-                triples = runs(words.hashes((text or "").lower()), SEED)
-                if len(triples):
-                    held[np.searchsorted(distinct, np.unique(triples[items.found(triples)]))] += 1
+                pairs = runs(words.hashes((text or "").lower()), SEED)
+                if len(pairs):
+                    held[np.searchsorted(distinct, np.unique(pairs[items.found(pairs)]))] += 1
         some = held > 0
-        yield pa.RecordBatch.from_arrays([pa.array(distinct[some].view(np.int64)), pa.array(held[some])], ["triple", "documents"])
+        yield pa.RecordBatch.from_arrays([pa.array(distinct[some].view(np.int64)), pa.array(held[some])], ["pair", "documents"])
 
     return count
 
@@ -145,7 +155,7 @@ def leaked_items(documents: DataFrame, items: DataFrame, least_score: float = 0.
             found, words = shared.value, Words(NOT_ALPHANUMERIC)
             for part in parts_by_size(batches, SIGNS_AT_ONCE):
                 rows = [(doc_id, *leak) for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist(), strict=True)
-                        for leak in found.leaks(words.hashes((text or "").lower()), least_score)]
+                        for leak in found.leaks(words.hashes((text or "").lower()))]
                 yield pa.RecordBatch.from_pylist([dict(zip(names, row, strict=True)) for row in rows], schema=schema)
 
         return scan
@@ -154,7 +164,7 @@ def leaked_items(documents: DataFrame, items: DataFrame, least_score: float = 0.
     schema = pa.schema([(n, pa.float64() if n == "score" else pa.int64()) for n in names])
     rows = documents.select(F.col("doc_id").cast("bigint"), "text")
     result = documents.sparkSession.createDataFrame([], LEAKS)
-    for shared in _blocks(documents, items, block):
+    for shared in _blocks(documents, items, least_score, block):
         result = result.unionByName(rows.mapInArrow(search(shared), LEAKS))
     return result
 
@@ -165,12 +175,12 @@ def without_leaks(documents: DataFrame, items: DataFrame, least_score: float = 0
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found, words = shared.value, Words(NOT_ALPHANUMERIC)
             for part in parts_by_size(batches, SIGNS_AT_ONCE):
-                free = [not found.leaks(words.hashes((text or "").lower()), least_score) for text in part["text"].to_pylist()]
+                free = [not found.leaks(words.hashes((text or "").lower())) for text in part["text"].to_pylist()]
                 yield part.filter(pa.array(free))
 
         return scan
 
     result = documents
-    for shared in _blocks(documents, items, block):
+    for shared in _blocks(documents, items, least_score, block):
         result = result.mapInArrow(clean(shared), documents.schema)
     return result
