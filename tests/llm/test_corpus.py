@@ -169,6 +169,19 @@ def test_pseudonyms_keep_format_and_links(spark, no_docs):
     assert pseudonyms.with_pseudonyms(no_docs, "made-up key").count() == 0
 
 
+def test_cards_beside_other_numbers(spark):
+    # Made-up texts around well-known test card numbers.
+    card, second = "4111 1111 1111 1111", "5500-0000-0000-0004"
+    texts = [card, f"{card} 12/27", f"{card} 123", f"12 {card}", f"no 7 {card} 12/27 123", f"{card} {second}", f"{card} 2024-02-29", f"{card} 10.0.0.1",
+             "4111 1111 1111 1112 12/27", "1234567890123456789012345", f"{card} 12-x", "1 " * 30_000]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
+    found = {r.doc_id: r for r in pseudonyms.with_pseudonyms(docs, "made-up key").collect()}
+    new = found[0].text
+    assert new != card and [found[i].text for i in (1, 2, 3, 4, 10)] == [t.replace(card, new) for t in (texts[1], texts[2], texts[3], texts[4], texts[10])]
+    assert all(found[i].text.startswith(f"{new} ") and texts[i][20:] not in found[i].text for i in (5, 6, 7))
+    assert [found[i].n_replaced for i in range(12)] == [1, 1, 1, 1, 1, 2, 2, 2, 0, 0, 1, 0] and all(found[i].text == texts[i] for i in (8, 9, 11))
+
+
 def test_toxic_spans_on_texts_not_learned_from(spark, no_docs):
     def row(i):
         words = prose(i, 80, 300).replace("w", "word").translate(str.maketrans("0123456789", "abcdefghij")).split()

@@ -21,7 +21,10 @@ NETWORK = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 PHONE = r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
-CARD = r"(?<![\d.+-])\d(?:[ -]?\d){12,18}(?![\d-])"
+# Groups of digits with 13 or more in all, up to a group that belongs to another value; cards are looked for inside.
+OTHER = r"\d+-(?!\d)|(?<= )(?:\d{4}-\d{2}-\d{2}|\d{3}-\d{2}-\d{4})(?![\d-])|(?:\d{1,3}\.){3}\d|[\w.%+-]{1,64}@"
+CARD = rf"(?<![\d.+-])(?!\d+-(?!\d))\d(?:\d|[ -](?!{OTHER})\d){{12,}}+"
+CARD_GROUPS = 5  # the most groups in which a card number is written beside other numbers
 ANY = "|".join([MAIL, NETWORK, PHONE, SOCIAL, DATE, CARD])
 
 FIRST_DAY, DAYS = -25567, 73049  # 1900-01-01 to 2099-12-31, counted from 1970-01-01
@@ -75,11 +78,47 @@ def _in_format(value: Column, digits: Column) -> Column:
 
 
 def _card(value: Column, key: str) -> Column:
-    """Keep the first digit, permute the rest and set the check digit; numbers that fail their check stay."""
+    """Keep the first digit, permute the rest and set the check digit."""
     digits = F.regexp_replace(value, "[^0-9]", "")
     body = F.concat(F.substring(digits, 1, 1), permuted_digits(F.substr(digits, F.lit(2), F.length(digits) - 2), key, "card"))
     new = _let(body, lambda b: F.concat(b, ((10 - _luhn_sum(b, 0) % 10) % 10).cast("string")))
-    return F.when(_luhn_sum(digits, 1) % 10 == 0, _in_format(value, new)).otherwise(value)
+    return _in_format(value, new)
+
+
+def _is_card(value: Column) -> Column:
+    return _let(F.regexp_replace(value, "[^0-9]", ""), lambda d: F.length(d).between(13, 19) & (_luhn_sum(d, 1) % 10 == 0))
+
+
+def _cards(value: Column, key: str) -> Column:
+    """A run of digit groups with its card numbers replaced, as (text, n).
+
+    The whole run is taken if it is valid.  Otherwise other numbers, such as an
+    expiry date or a code, stand beside the card: then the valid stretches of
+    whole groups are replaced, the longer one where two overlap.
+    """
+    def longest(groups: Column, i: Column) -> Column:
+        stretches = [F.concat(*[F.get(groups, i + k) for k in range(n)]) for n in range(1, CARD_GROUPS + 1)]
+        digits = F.transform(F.array(*stretches), lambda text, n: F.when(_is_card(text), F.struct(
+            F.length(F.regexp_replace(text, "[^0-9]", "")).alias("digits"), (n + 1).alias("n"), text.alias("text"))))
+        return F.array_max(digits)
+
+    def replaced(both: Column) -> Column:
+        groups, best = both["groups"], both["best"]
+
+        def step(state: Column, i: Column) -> Column:
+            own = F.get(best, i)
+            rivals = [F.when(own["n"] > k, F.get(best, i + k)["digits"]) for k in range(1, CARD_GROUPS)]
+            taken = own.isNotNull() & (own["digits"] >= F.coalesce(F.greatest(*rivals), F.lit(0)))
+            return F.when(i < state["next"], state).when(taken, F.struct(
+                (i + own["n"]).alias("next"), F.concat(state["text"], _card(own["text"], key)).alias("text"), (state["n"] + 1).alias("n"))).otherwise(
+                F.struct((i + 1).alias("next"), F.concat(state["text"], F.get(groups, i)).alias("text"), state["n"].alias("n")))
+
+        start = F.struct(F.lit(0).alias("next"), F.lit("").alias("text"), F.lit(0).alias("n"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(groups) - 1), start, step, lambda s: F.struct(s["text"].alias("text"), s["n"].alias("n")))
+
+    groups = F.split(value, r"(?<=\d)(?=[ -])")
+    apart = _let(_let(groups, lambda g: F.struct(g.alias("groups"), F.transform(g, lambda _, i: longest(g, i)).alias("best"))), replaced)
+    return F.when(_is_card(value), F.struct(_card(value, key).alias("text"), F.lit(1).alias("n"))).otherwise(apart)
 
 
 def _phone(value: Column, key: str) -> Column:
@@ -119,11 +158,13 @@ def _mail(value: Column, key: str) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one value found by ``ANY``; the value itself if it is not valid in its format."""
+    """What replaces one match of ``ANY``, as (text, n) with ``n`` values replaced; what is not valid in its format stays."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
-    return (F.when(value.contains("@"), _mail(value, key)).when(whole(NETWORK), _network(value, key))
-            .when(value.startswith("+"), _phone(value, key)).when(whole(SOCIAL), _social(value, key))
-            .when(whole(DATE), _date(value, key)).otherwise(_card(value, key)))
+    single = (F.when(value.contains("@"), _mail(value, key)).when(whole(NETWORK), _network(value, key))
+              .when(value.startswith("+"), _phone(value, key)).when(whole(SOCIAL), _social(value, key))
+              .when(whole(DATE), _date(value, key)))
+    return _let(single, lambda new: F.when(new.isNull(), _cards(value, key)).otherwise(
+        F.struct(new.alias("text"), (new != value).cast("int").alias("n"))))
 
 
 def with_pseudonyms(docs: DataFrame, key: str) -> DataFrame:
@@ -136,8 +177,8 @@ def with_pseudonyms(docs: DataFrame, key: str) -> DataFrame:
     marked = docs.drop("n_replaced").withColumn("_found", found)
     marked = marked.withColumn("_new", F.when(F.size("_found") > 0, F.transform("_found", lambda v: pseudonym(v, key))))
     between = F.split("text", ANY)
-    text = F.array_join(F.zip_with(between, F.col("_new"), lambda rest, new: F.concat(rest, F.coalesce(new, F.lit("")))), "")
-    changed = F.size(F.filter(F.zip_with("_found", "_new", lambda a, b: a != b), lambda x: x))
+    text = F.array_join(F.zip_with(between, F.col("_new"), lambda rest, new: F.concat(rest, F.coalesce(new["text"], F.lit("")))), "")
+    changed = F.aggregate("_new", F.lit(0), lambda total, new: total + new["n"])
     return marked.withColumns({
         "text": F.when(F.col("_new").isNull(), F.col("text")).otherwise(text),
         "n_replaced": F.when(F.col("_new").isNull(), F.lit(0)).otherwise(changed),
