@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from weatherlens.llm import chat, language, leaks, licences, near_duplicates, packing, pseudonyms, quality, sharding, toxicity
+from weatherlens.llm import chat, exact_copies, filter_audit, language, leaks, licences, near_duplicates, packing, pseudonyms, quality, sharding, toxicity, turn_repair
 from weatherlens.llm.storage import hinted, table
 
 
@@ -81,3 +81,19 @@ def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence notice in the documents, with its family."""
     return licences.licence_notices(table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each language's documents, in every order of the filters."""
+    return filter_audit.audited(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def exact_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the newest of its exact copies, which is the one to keep."""
+    return exact_copies.copy_groups(table(spark, folder, "documents"), keep="largest")
+
+
+def repair_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Per conversation: its faults, the cheapest repair, and a digest of the repaired turns."""
+    lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit(":"), t["text"])), "\n")
+    return turn_repair.repaired(turns, conversations).withColumn("repaired_sha256", F.sha2(lines, 256)).drop("turns")
