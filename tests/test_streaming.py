@@ -92,7 +92,7 @@ def test_landing_loader_loads_each_file_once(spark, data_root, scratch):
     mtime = F.unix_micros("file_mtime")
     cut = lines.agg(F.percentile_approx(mtime, 0.5)).first()[0]
     for part in (lines.where(mtime <= cut), lines.where(mtime > cut)):
-        landing.restore_landing_files(part, folder, mode="append")
+        landing.restore_landing_files(part, folder)
         stream_ingest.start_landing_loader(spark, folder, table, checkpoint, max_files_per_trigger=100,
                                            available_now=True).awaitTermination()
     loaded = spark.read.parquet(table)

@@ -69,14 +69,14 @@ def landing_rejects(lines: DataFrame) -> DataFrame:
     """Malformed non-blank lines with why each fails and which columns do not parse.
 
     Each line is parsed twice with the reader's rules: once typed and once as
-    26 plain strings.  A column is bad when its text is there but the typed
-    value is not.
+    26 plain strings.  A column is bad when its text is not empty but the typed
+    value is missing.
     """
     text_ddl = ddl([(name, "string") for name, _ in OBSERVATION_COLUMNS])
     parsed = parse_landing_lines(lines.select("file_name", "line_no", "line"))
     bad = parsed.where(F.col(CORRUPT_COLUMN).isNotNull()) \
         .withColumn("_s", F.from_csv(F.col("line"), F.lit(text_ddl), READ_OPTIONS))
-    flags = F.array(*[F.when(F.col(f"_s.{name}").isNotNull() & F.col(name).isNull(), F.lit(name))
+    flags = F.array(*[F.when((F.col(f"_s.{name}") != "") & F.col(name).isNull(), F.lit(name))
                       for name, _ in OBSERVATION_COLUMNS])
     fields = field_count(F.col("line"))
     reason = (F.when(fields < FIELDS, F.lit("short_row"))
