@@ -1,8 +1,14 @@
 """Poller configuration: location lists to requests, settings validation."""
 
+import datetime as dt
+import json
 import urllib.parse
+from decimal import Decimal
 
+from tests.test_ingest import BODY
 from weatherlens.operators import config
+from weatherlens.schemas import RAW_RESPONSE_SCHEMA
+from weatherlens.sources import fetch
 
 CONFIGS = [
     (1, " Port Birch , Alder,,Alder, ", "15", "60"),
@@ -69,3 +75,38 @@ def test_form_encoding_matches_on_random_text(spark):
         for n, e in enumerate([e for e in kept if e], start=1):
             expected.append((i, n, e, form_encode(e)))
     assert got == sorted(expected)
+
+
+def test_one_poll_round_sends_encoded_requests(spark):
+    def service(query):  # made up: it echoes the text, and breaks for one place
+        if query == "Alder":
+            raise TimeoutError("no answer")
+        return query, None
+
+    got = {(r.config_id, r.ordinal): r for r in fetch.poll_configurations(frame(spark), service).collect()}
+    asked = {(r.config_id, r.ordinal): r for r in config.location_requests(frame(spark)).collect()}
+    assert got.keys() == asked.keys()
+    for key, row in got.items():
+        broken = row.request == "Alder"
+        assert row.request == asked[key].request and row.fetched_at is not None
+        assert row.payload == (None if broken else asked[key].query) and (row.error == "TimeoutError: no answer") == broken
+    assert got[1, 1].payload == "Port+Birch"
+
+
+def test_configured_reports(spark):
+    configs = [(1, "Alder, Port Birch,Alder", "15", "60"), (2, "Port Birch", "15", " 90 "), (3, "Alder", "15", "0"), (4, "alder", "15", "60")]
+    table = spark.createDataFrame(configs, "config_id bigint, locations string, frequency_sec string, aggregate_period_sec string")
+
+    def answer(fetch_id, query, second, temp, name="Alder", text="rain"):
+        body = BODY | {"name": name, "main": BODY["main"] | {"temp": temp}, "weather": [BODY["weather"][0] | {"description": text}]}
+        return fetch_id, query, dt.datetime(2024, 1, 1, 0, second // 60, second % 60, tzinfo=dt.timezone.utc), json.dumps(body), None
+
+    raw = [answer(1, "Alder", 5, 280), answer(1, "Alder", 5, 280), answer(2, "Port Birch", 59, 283, text="fog"), answer(3, "Port Birch", 95, 270, "Birch"),
+           answer(4, "Port Birch", 60, 290), answer(5, "Elm", 5, 1), answer(6, "Alder", 6, 1)[:3] + (None, "timeout")]
+    got = {(r.config_id, r.period_sec, r.location, r.datetime.minute * 60 + r.datetime.second): (r.avg_temperature, r.temperature_diff, r.desc)
+           for r in config.configured_reports(table, spark.createDataFrame(raw, RAW_RESPONSE_SCHEMA)).collect()}
+    assert got == {
+        (1, 60, "Alder", 0): (Decimal("281"), Decimal("3"), "rain"), (1, 60, "Alder", 60): (Decimal("290"), Decimal("0"), "rain"),
+        (1, 60, "Birch", 60): (Decimal("270"), Decimal("0"), "rain"),
+        (2, 90, "Alder", 0): (Decimal("286.5"), Decimal("7"), "fog"), (2, 90, "Birch", 90): (Decimal("270"), Decimal("0"), "rain")}
+    assert [(r.config_id, r.problems) for r in config.skipped_configurations(table).collect()] == [(3, ["period"])]

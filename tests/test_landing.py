@@ -66,6 +66,51 @@ def test_rejects(spark):
     assert got[("b.csv", 4)]["reason"] == "extra_fields" and got[("b.csv", 4)]["fields"] == 27
 
 
+def lines_of(spark, *texts):
+    return spark.createDataFrame([("a.csv", n, text, dt.datetime(2024, 1, 1)) for n, text in enumerate(texts)],
+                                 "file_name string, line_no int, line string, file_mtime timestamp")
+
+
+def test_quoted_empty_numbers_are_null(spark, scratch):
+    blank = LINE.replace("280.5", '""').replace("Alder", '""')
+    lines = lines_of(spark, blank, blank + ";x", blank.replace("1011", "high"))
+    folder = os.path.join(scratch, "landing")
+    landing.restore_landing_files(lines, folder)
+    for compat in (False, True):
+        rows = landing.read_landing(spark, folder, compat).collect()
+        assert [r["temp"] for r in rows] == [None] * 3 and {r["name"] for r in rows} == {""} and {r["id"] for r in rows} == {9001}
+        assert [r["corrupt_record"] is None for r in rows] == [True, False, False]
+    got = [(r["line_no"], r["reason"], r["bad_columns"]) for r in audits.landing_rejects(lines).collect()]
+    assert got == [(1, "extra_fields", []), (2, "bad_value", ["pressure"])]
+
+
+def test_fields_are_counted_as_the_parser_splits_them(spark):
+    names = {r'"a\";b"': 26, r'"a;b"': 26, 'a";"b': 27, '""': 26, ";": 27, r'"\\";b': 27}
+    lines = lines_of(spark, *[LINE.replace("Alder", name) for name in names]).select("line_no", landing.field_count(F.col("line")).alias("n"),
+                                                                                    F.size(landing.split_fields(F.col("line"))).alias("split"))
+    assert [(r["n"], r["split"]) for r in lines.sort("line_no").collect()] == [(n, n) for n in names.values()]
+
+
+def test_intact_rejects_are_repaired(spark):
+    late = LINE.replace("2024-01-01T00:00:00.000+0000", "2024-01-01 00:00:07")
+    lines = lines_of(spark, LINE, UNQUOTED, EXTRA, UNQUOTED + ";y;12", late, late.replace("Alder", "Alder; 404;East"), SHORT, BAD,
+                     LINE[:-3] + "ok;OK", LINE.replace("280.5", "").replace("Alder", 'The "Old;Elm') + ";", LINE.replace("Alder", '"A;B";C'))
+    repaired = {r["line_no"]: r for r in audits.repair_landing_rejects(lines).collect()}
+    assert {n: r["name"] for n, r in repaired.items()} == {1: "Alder;East", 2: "Alder", 3: "Alder;East", 4: "Alder", 5: "Alder; 404;East",
+                                                          9: 'The "Old;Elm', 10: "A;B;C"}
+    assert {r["cod"] for r in repaired.values()} == {"200"} and repaired[5]["datetime"] == dt.datetime(2024, 1, 1, 0, 0, 7)
+    assert repaired[9]["temp"] is None and repaired[1]["temp"] == Decimal("280.50")
+    rest = audits.remaining_landing_rejects(lines).collect()
+    assert {r["line_no"]: r["reason"] for r in rest} == {6: "short_row", 7: "bad_value", 8: "extra_fields"}
+
+
+def test_repaired_and_remaining_lines_are_the_rejects(spark, data_root):
+    lines = read_table(spark, os.path.join(data_root, "odd"), "landing_lines")
+    key = ["file_name", "line_no"]
+    parts = audits.repair_landing_rejects(lines).select(*key).unionAll(audits.remaining_landing_rejects(lines).select(*key))
+    assert sorted(parts.collect()) == sorted(audits.landing_rejects(lines).select(*key).collect())
+
+
 def test_file_stats(spark):
     got = {r["file_name"]: r for r in audits.landing_file_stats(lines_frame(spark)).collect()}
     assert (got["a.csv"]["lines"], got["a.csv"]["corrupt_lines"]) == (2, 1)

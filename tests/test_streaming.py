@@ -1,10 +1,14 @@
 """Streams equal their batch results, including across a stop and restart between batches."""
 
+import datetime as dt
+import io
 import os
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, functions as F
 
 from weatherlens.operators import enrich, ingest, observations as ob, report
+from weatherlens.plans import tables
 from weatherlens.plans.ingest import IngestFolders, read_accepted, read_quarantine
 from weatherlens.schemas import OBSERVATION_NAMES
 from weatherlens.sources import archive, landing
@@ -40,14 +44,14 @@ def test_stream_report_equals_batch(spark, data_root, scratch):
     obs = read_table(spark, os.path.join(data_root, "odd"), "observations")
     table = run_observation_stream(spark, obs, scratch,
                                    lambda s, t, c: stream_report.start_report(s, t, c, available_now=True))
-    assert same(spark.read.parquet(table), report.window_report(obs))
+    assert same(stream_report.read_report(spark, table), report.window_report(obs))
 
 
 def test_stream_enriched_equals_batch(spark, data_root, scratch):
     obs = read_table(spark, os.path.join(data_root, "odd"), "observations")
     table = run_observation_stream(spark, obs, scratch,
                                    lambda s, t, c: stream_report.start_enriched_report(s, t, c, available_now=True))
-    assert same(spark.read.parquet(table), enrich.enriched_report(report.window_report(obs)))
+    assert same(stream_report.read_report(spark, table), enrich.enriched_report(report.window_report(obs)))
 
 
 def test_upsert_equals_batch(spark, data_root, scratch):
@@ -101,6 +105,58 @@ def test_landing_loader_loads_each_file_once(spark, data_root, scratch):
     assert loaded.where(F.col("datetime").isNotNull() & (F.col("date") != F.to_date("datetime"))).count() == 0
 
 
+LANDED = ("{time};1.5;2.5;500;Rain;{text};10n;stations;{temp};1011;90;270;290;8000;3.5;200;80;1704067080;2;7001;ZZ;"
+          "1704094200;1704126600;9001;{name};200")
+
+
+def landed(name, time, temp, text):
+    return LANDED.format(name=name, time=f"2024-01-01T{time}.000+0000", temp=temp, text=text)
+
+
+def test_live_landing_report_prints_all_windows_and_resumes(spark, scratch):
+    # Made-up poll files: the last one arrives after a restart and revises the first window.
+    files = [("1.csv", 1, landed("Alder", "10:00:05", "280.5", "rain, heavy")), ("1.csv", 2, landed("Birch", "10:00:05", "270.49", "")),
+             ("1.csv", 3, "broken line"), ("2.csv", 1, landed("Alder", "10:01:05", "281", "mist")), ("3.csv", 1, landed("Alder", "10:00:35", "283.4", " heavy"))]
+    rows = [(name, n, line, dt.datetime(2024, 1, 1, 11, int(name[0]), tzinfo=dt.timezone.utc)) for name, n, line in files]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string, file_mtime timestamp")
+    folder, table, checkpoint = (os.path.join(scratch, p) for p in ("landing", "table", "checkpoint"))
+    console = io.StringIO()
+    for part in (lines.where("file_name < '3'"), lines.where("file_name > '3'")):
+        landing.restore_landing_files(part, folder)
+        stream_ingest.start_landing_report(spark, folder, table, checkpoint, max_files_per_trigger=1, available_now=True,
+                                           compat=True, console=console).awaitTermination()
+    at = dt.datetime(2024, 1, 1, 10, 0)
+    got = {tuple(r) for r in stream_report.read_report(spark, table).collect()}
+    assert got == {("Alder", at, Decimal("282"), Decimal("2"), " heavy"), ("Birch", at, Decimal("270"), Decimal("0"), ""),
+                   ("Alder", at + dt.timedelta(minutes=1), Decimal("281"), Decimal("0"), "mist")}
+    batches = console.getvalue().split("Batch ")[1:]
+    assert [b.count("\n") - 1 for b in batches] == [2, 3, 3]  # each batch prints every window so far
+    assert same(stream_report.read_report(spark, table), report.window_report(landing.read_landing(spark, folder, compat=True), compat=True))
+
+
+def test_readers_find_a_whole_table_at_any_time(spark, scratch):
+    path = os.path.join(scratch, "versions")
+    write = tables.version_writer(spark, path)
+    for n in range(4):
+        assert write(spark.range(n)).count() == n
+        assert tables.read_current(spark, path).count() == n
+    spark.range(9).write.parquet(f"{path}/version={9:012d}")
+    os.remove(f"{path}/version={9:012d}/_SUCCESS")  # as while it is being written
+    assert tables.read_current(spark, path).count() == 3
+    assert len(os.listdir(path)) == 3
+
+
+def test_ingest_stream_reads_the_archive_of_the_batch_dates_only(spark, data_root, scratch):
+    raw = read_table(spark, os.path.join(data_root, "odd"), "raw_responses")
+    records = archive.archive_records(raw)
+    archive.write_archive(records, scratch, run_id=1)
+    day = records.agg(F.min("fetch_date")).first()[0]
+    new = stream_ingest._new_attempts(spark, records.where(F.col("fetch_date") == F.lit(day)), scratch, batch_id=2)
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert f">= {day}" in plan.split("PartitionFilters")[-1]
+    assert new.count() == 0
+
+
 def test_poller_fetches_each_enabled_location_per_tick(spark, scratch):
     import time
 
@@ -132,7 +188,8 @@ def test_poller_fetches_each_enabled_location_per_tick(spark, scratch):
     assert polls >= 1
     assert got.count() == 3 * polls
     assert got.select("fetch_id").distinct().count() == got.count()
-    assert got.where(F.col("error").isNotNull()).select("query").distinct().collect()[0][0] == "Nowhere"
+    answers = {(r["query"], r["payload"]) for r in got.collect()}
+    assert answers == {("Alder", '{"name": "Alder"}'), ("Port Birch", '{"name": "Port+Birch"}'), ("Nowhere", None)}
 
 
 def test_registered_token_function_on_a_stream(spark, data_root, scratch):

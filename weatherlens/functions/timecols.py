@@ -30,7 +30,7 @@ def period_seconds(period: int | str) -> int:
     return seconds
 
 
-def _floor_micros(ts: Column, micros: int) -> Column:
+def _floor_micros(ts: Column, micros: int | Column) -> Column:
     """Epoch microseconds of ``ts`` rounded down to a multiple of ``micros`` (integer arithmetic)."""
     m = F.unix_micros(ts)
     return m - F.pmod(m, F.lit(micros))
@@ -47,11 +47,6 @@ def utc_hour(ts: Column) -> Column:
     return F.timestamp_micros(_floor_micros(ts, 3_600_000_000))
 
 
-def window_start(ts: Column, seconds: int) -> Column:
-    """Start of the epoch-aligned tumbling window ``[start, start + seconds)``."""
+def window_start(ts: Column, seconds: int | Column) -> Column:
+    """Start of the epoch-aligned tumbling window ``[start, start + seconds)``; ``seconds`` may be a bigint column."""
     return F.timestamp_micros(_floor_micros(ts, seconds * 1_000_000))
-
-
-def epoch_seconds_ts(seconds: Column) -> Column:
-    """Epoch seconds read as an instant."""
-    return F.timestamp_seconds(seconds)

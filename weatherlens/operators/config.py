@@ -9,6 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from weatherlens.functions.timecols import window_start
+from weatherlens.operators.ingest import accepted_observations
+from weatherlens.operators.report import default_aggregates
+
 
 def _entries(locations: Column) -> Column:
     """Comma-split entries with leading and trailing spaces removed, empty ones dropped."""
@@ -45,3 +49,26 @@ def poll_settings_validation(configs: DataFrame) -> DataFrame:
     return configs.select("config_id", freq.alias("frequency_sec"), period.alias("period_sec"),
                           F.size(_entries(F.col("locations"))).cast("int").alias("location_count"),
                           problems.alias("problems"))
+
+
+def configured_reports(configs: DataFrame, raw: DataFrame) -> DataFrame:
+    """The window report of every valid configuration, over its own locations and with its own window length.
+
+    All configurations are reported in one plan: each accepted response meets
+    the configurations that list its request text, and the window length comes
+    from the row.  Configurations with problems take no part;
+    :func:`skipped_configurations` lists them.
+    """
+    valid = poll_settings_validation(configs).where(F.size("problems") == 0).select("config_id", "period_sec")
+    wanted = location_requests(configs).select("config_id", F.col("request").alias("query")).distinct().join(valid, "config_id")
+    answered = accepted_observations(raw, keep=["query"]).select("query", "datetime", "name", "temp", "description")
+    return (answered.join(wanted, "query")
+            .groupBy("config_id", "period_sec", F.col("name").alias("location"),
+                     window_start(F.col("datetime"), F.col("period_sec").cast("bigint")).alias("datetime"))
+            .agg(*default_aggregates()))
+
+
+def skipped_configurations(configs: DataFrame) -> DataFrame:
+    """Configurations that no report is made for, with their raw settings and problems."""
+    found = poll_settings_validation(configs).where(F.size("problems") > 0).select("config_id", "problems")
+    return configs.join(found, "config_id").select("config_id", "frequency_sec", "aggregate_period_sec", "problems")

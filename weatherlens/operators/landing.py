@@ -1,5 +1,5 @@
-"""Audits of landing files: per-file statistics, repeated deliveries and
-malformed lines.
+"""Audits of landing files: per-file statistics, repeated deliveries, and
+malformed lines with their repair.
 
 These work on a table of landing lines (``file_name, line_no, line,
 file_mtime``) and parse with the landing reader's own rules
@@ -8,10 +8,10 @@ file_mtime``) and parse with the landing reader's own rules
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from weatherlens.schemas import CORRUPT_COLUMN, OBSERVATION_COLUMNS, ddl
-from weatherlens.sources.landing import BLANK_LINE, READ_OPTIONS, field_count, parse_landing_lines
+from weatherlens.schemas import CORRUPT_COLUMN, OBSERVATION_COLUMNS, OBSERVATION_NAMES, ddl
+from weatherlens.sources.landing import BLANK_LINE, READ_OPTIONS, field_count, parse_landing_lines, split_fields
 
 FIELDS = len(OBSERVATION_COLUMNS)
 
@@ -88,3 +88,49 @@ def landing_rejects(lines: DataFrame) -> DataFrame:
 
 def blank_line(line_col: str = "line"):
     return F.col(line_col).rlike(BLANK_LINE)
+
+
+NAME_FIELD = OBSERVATION_NAMES.index("name")  # the status code follows it and ends the line
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.regexp_extract(field, r'(?s)^"(.*)"$', 1)
+    return F.when(field.rlike(r'(?s)^".*"$'), F.regexp_replace(inner, r'\\(["\\])', "$1")).otherwise(field)
+
+
+def _with_repair(rejects: DataFrame) -> DataFrame:
+    """Rejected lines with their repaired columns, and ``repaired``: whether every field parses then.
+
+    In a line with too many fields, the last field of three digits that can be
+    the status code is taken for it.  What stands before it, from the name's
+    place on, is the name, and what follows is dropped.  A poll time without
+    zone is read as UTC.
+    """
+    fields = F.transform(split_fields(F.col("line")), _unquoted)
+    places = F.sequence(F.lit(NAME_FIELD + 1), F.size("_f") - 1)
+    code = F.array_max(F.filter(places, lambda i: F.get("_f", i).rlike(r"^[0-9]{3}\z")))
+    raw = split_fields(F.col("line"))
+    time = F.when(F.get("_raw", F.lit(0)).rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"),
+                  F.concat(F.translate(F.get("_raw", F.lit(0)), " ", "T"), F.lit(".000+0000"))).otherwise(F.get("_raw", F.lit(0)))
+    long = F.size("_f") > FIELDS
+    name = F.when(long, F.array_join(F.slice("_f", NAME_FIELD + 1, F.col("_code") - NAME_FIELD), ";"))
+    # The parser gets a stand-in for a joined name, which may hold anything.
+    rest = F.when(long, F.concat(F.slice("_raw", 2, NAME_FIELD - 1), F.array(F.lit("-"), F.get("_f", "_code")))).otherwise(F.slice("_raw", 2, FIELDS))
+    prepared = (rejects.withColumn("_f", fields).withColumn("_raw", raw).withColumn("_code", F.when(long, code)).withColumn("_name", name)
+                .withColumn("_line", F.array_join(F.concat(F.array(time), rest), ";")))
+    kept = [*rejects.columns[:-1], F.col("line").alias("_given"), "_name"]
+    parsed = parse_landing_lines(prepared.select(*kept, F.coalesce("_line", F.lit("-")).alias("line")), keep_blank=True)
+    full_name = F.when(F.col("_name").isNull(), F.col("name")).when(F.col("_name") != "", F.col("_name"))
+    return (parsed.withColumn("name", full_name).withColumn("line", F.col("_given"))
+            .withColumn("repaired", F.col(CORRUPT_COLUMN).isNull()))
+
+
+def repair_landing_rejects(lines: DataFrame) -> DataFrame:
+    """The malformed lines whose data are intact, as typed rows: names with an unquoted separator, extra fields at the end, times without zone."""
+    return _with_repair(landing_rejects(lines)).where("repaired").select("file_name", "line_no", *OBSERVATION_NAMES)
+
+
+def remaining_landing_rejects(lines: DataFrame) -> DataFrame:
+    """The malformed lines that :func:`repair_landing_rejects` leaves in quarantine, with their reason."""
+    rejects = landing_rejects(lines)
+    return _with_repair(rejects).where("not repaired").select(*rejects.columns)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weatherlens.operators import approx, config, forecast, ingest, landing, observations as ob
+from weatherlens.operators import approx, config, forecast, history, ingest, landing, observations as ob, outages, series
+from weatherlens.sources.landing import parse_landing_lines
 from weatherlens.sources.tables import read_table
 
 
@@ -169,3 +170,52 @@ def duplicate_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Malformed landing lines with reason and unparseable columns."""
     return landing.landing_rejects(_t(spark, data_dir, "landing_lines"))
+
+
+# Series and histories
+
+def weather_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city id, when each weather condition set in and how long it lasted."""
+    return series.weather_spells(_t(spark, data_dir, "observations"))
+
+
+def hourly_temperature_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city id, mean temperature for every UTC hour, with short outages interpolated."""
+    return series.hourly_temperature_series(_t(spark, data_dir, "observations"))
+
+
+def outage_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each outage with the nearest other place that kept reporting."""
+    return outages.outage_substitutes(_t(spark, data_dir, "observations"))
+
+
+def measurement_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station reading once, merged from the observations, the landing lines and the responses."""
+    landed = parse_landing_lines(_t(spark, data_dir, "landing_lines")).where("corrupt_record is null")
+    accepted = ingest.accepted_observations(_t(spark, data_dir, "raw_responses"))
+    return history.measurement_history(_t(spark, data_dir, "observations"), landed, accepted)
+
+
+def rain_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly probability of rain or snow at each place, for the last twelve hours of the data."""
+    return forecast.rain_forecast(_t(spark, data_dir, "observations"))
+
+
+def configured_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The window report of every valid poller configuration, over its own locations and window length."""
+    return config.configured_reports(_t(spark, data_dir, "poll_configs"), _t(spark, data_dir, "raw_responses"))
+
+
+def skipped_configurations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Poller configurations that get no report, with their problems."""
+    return config.skipped_configurations(_t(spark, data_dir, "poll_configs"))
+
+
+def repair_landing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed landing lines whose data are intact, as typed rows."""
+    return landing.repair_landing_rejects(_t(spark, data_dir, "landing_lines"))
+
+
+def remaining_landing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed landing lines that can't be repaired, with their reason."""
+    return landing.remaining_landing_rejects(_t(spark, data_dir, "landing_lines"))

@@ -2,7 +2,7 @@
 
 The HTTP call itself is the caller's: ``fetch(query) -> (payload, error)``
 holds the client and the service key, which never become columns.  Spark
-spreads the requests over tasks with ``mapInPandas`` — the partition count
+spreads the requests over tasks with ``mapInArrow`` — the partition count
 sets how many fetches run at once — and stamps each response with the
 client clock when it arrived.
 
@@ -13,16 +13,19 @@ derive everything else from there.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import datetime as dt
+from collections.abc import Callable, Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import StructType
 
-from weatherlens.operators.config import _entries
+from weatherlens.operators.config import location_requests
+from weatherlens.schemas import struct
 
 Fetch = Callable[[str], tuple]
 
-ENVELOPE_DDL = "query string, fetched_at timestamp, payload string, error string"
+ENVELOPE_SCHEMA = struct([("query", "string"), ("fetched_at", "timestamp"), ("payload", "string"), ("error", "string")])
 
 
 def enabled_requests(locations: DataFrame) -> DataFrame:
@@ -33,30 +36,44 @@ def enabled_requests(locations: DataFrame) -> DataFrame:
 
 
 def fetch_payloads(requests: DataFrame, fetch: Fetch, polls: int = 1,
-                   partitions: int | None = None) -> DataFrame:
+                   partitions: int | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Call ``fetch`` once per request and poll round; one response envelope per call.
 
-    ``requests`` needs a ``request`` column (the text sent); ``polls`` rounds
-    are expanded with ``sequence`` so every (request, round) is one call.
+    ``requests`` has ``query``, the encoded text that the service is asked
+    with, and ``request``, the plain text, which the envelope has as its
+    ``query``.  Columns in ``keep`` stay in front of the envelope.  ``polls``
+    rounds are expanded with ``sequence`` so every (request, round) is one call.
+    The calls are dealt to ``partitions`` tasks, by default as many as can run
+    at once.
     """
-    calls = requests.select("request", F.explode(F.sequence(F.lit(1), F.lit(polls))).alias("poll"))
-    if partitions:
-        calls = calls.repartition(partitions)
+    calls = (requests.select(*keep, F.col("request").alias("_request"), F.col("query").alias("_query"),
+                             F.explode(F.sequence(F.lit(1), F.lit(polls))).alias("_poll"))
+             .repartition(partitions or requests.sparkSession.sparkContext.defaultParallelism))
+    kept = StructType([calls.schema[c] for c in keep])
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for query in batch["request"]:
+            answers = []
+            for query in batch["_query"].to_pylist():
                 try:
                     payload, error = fetch(query)
                 except Exception as exc:
                     payload, error = None, f"{type(exc).__name__}: {exc}"
-                rows.append((query, pd.Timestamp.now(tz="UTC"), payload, error))
-            yield pd.DataFrame(rows, columns=["query", "fetched_at", "payload", "error"])
+                answers.append((dt.datetime.now(dt.timezone.utc), payload, error))
+            times, payloads, errors = zip(*answers, strict=True) if answers else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [*[batch[c] for c in keep], batch["_request"], pa.array(times, pa.timestamp("us", "UTC")),
+                 pa.array(payloads, pa.string()), pa.array(errors, pa.string())],
+                [*keep, "query", "fetched_at", "payload", "error"])
 
-    return calls.mapInPandas(run, ENVELOPE_DDL)
+    return calls.mapInArrow(run, StructType([*kept, *ENVELOPE_SCHEMA]))
 
 
-def config_requests(configs: DataFrame) -> DataFrame:
-    """Trimmed request texts of every configured location list entry."""
-    return configs.select(F.explode(_entries(F.col("locations"))).alias("request"))
+def poll_configurations(configs: DataFrame, fetch: Fetch, partitions: int | None = None) -> DataFrame:
+    """One poll round for every configuration: each entry of its location list is requested once.
+
+    Per entry: config_id, ordinal, request, fetched_at, payload and error.  A
+    failed request keeps its row, with the error.
+    """
+    answers = fetch_payloads(location_requests(configs), fetch, partitions=partitions, keep=["config_id", "ordinal"])
+    return answers.withColumnRenamed("query", "request")

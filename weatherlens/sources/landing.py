@@ -186,7 +186,7 @@ def parse_landing_lines(lines: DataFrame, compat: bool = False, keep_blank: bool
 
 def split_fields(line: Column) -> Column:
     """The ``;``-separated fields of a line as written; separators inside a quoted field don't count."""
-    return F.regexp_extract_all(line, F.lit(f"(?:^|;)((?:{QUOTED_FIELD})?[^;]*)"), F.lit(1))
+    return F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(f";((?:{QUOTED_FIELD})?[^;]*)"), F.lit(1))
 
 
 def field_count(line: Column) -> Column:

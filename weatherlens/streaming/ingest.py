@@ -14,6 +14,8 @@ every file load exactly once across restarts.
 
 from __future__ import annotations
 
+from typing import TextIO
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,12 +35,12 @@ def stream_responses(spark: SparkSession, folder: str, max_files_per_trigger: in
 
 
 def _new_attempts(spark: SparkSession, records: DataFrame, folder: str, batch_id: int) -> DataFrame:
-    """Archive records whose fetch id no earlier batch archived (only their fetch dates are read)."""
+    """Archive records whose fetch id no earlier batch archived; the archive is read between their fetch dates only."""
     if not tables.exists(spark, folder):
         return records
-    dates = records.select("fetch_date").distinct()
-    seen = (spark.read.parquet(folder).join(dates, "fetch_date", "left_semi")
-            .where(F.col("run_id") != batch_id).select("fetch_id"))
+    first, last = records.agg(F.min("fetch_date"), F.max("fetch_date")).first()
+    seen = (spark.read.parquet(folder).where(F.col("fetch_date").between(first, last) & (F.col("run_id") != batch_id))
+            .select("fetch_id"))
     return records.join(seen, "fetch_id", "left_anti")
 
 
@@ -81,15 +83,19 @@ def start_landing_loader(spark: SparkSession, landing_folder: str, table: str, c
 
 def start_landing_report(spark: SparkSession, landing_folder: str, table: str, checkpoint: str,
                          period: int | str = 60, max_files_per_trigger: int | None = None,
-                         available_now: bool = False, interval: str | None = None, compat: bool = False) -> StreamingQuery:
+                         available_now: bool = False, interval: str | None = None, compat: bool = False,
+                         console: TextIO | None = None) -> StreamingQuery:
     """The live report over landing files as they arrive (complete mode, late files revise windows).
 
-    ``compat`` reports by the compatible rules, as in the batch report.
+    With ``compat``, files are read in the compatible layout, whose decimals are
+    whole numbers, and reported by the compatible rules.  ``console`` gets the
+    whole report after each batch.
     """
     from weatherlens.streaming.report import start_report
 
-    rows = landing.stream_landing(spark, landing_folder, max_files_per_trigger=max_files_per_trigger)
-    return start_report(rows, table, checkpoint, period, compat=compat, available_now=available_now, interval=interval)
+    rows = landing.stream_landing(spark, landing_folder, compat, max_files_per_trigger)
+    return start_report(rows, table, checkpoint, period, compat=compat, available_now=available_now, interval=interval,
+                        console=console)
 
 
 def start_landing_watermark_report(spark: SparkSession, landing_folder: str, table: str, checkpoint: str,

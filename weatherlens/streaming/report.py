@@ -4,8 +4,8 @@ The plans are the batch operators applied to a streaming DataFrame; only the
 output mode and the sink differ:
 
 * ``start_report`` — complete mode: every window is kept in state and revised
-  when a late row arrives (no lateness limit); each batch rewrites the result
-  table from the whole current report.
+  when a late row arrives (no lateness limit); each batch stores the whole
+  current report as a new version of the result table, and can print it.
 * ``start_enriched_report`` — complete mode into ``foreachBatch``, where the
   cross-window columns (which analytic windows cannot compute on a stream)
   are added to the whole current report as a batch DataFrame.
@@ -23,6 +23,8 @@ committed batch without loss or double counting.
 
 from __future__ import annotations
 
+from typing import TextIO
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -51,30 +53,37 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer
 
 
-def _overwrite(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
+def print_report(report: DataFrame, title: str, console: TextIO) -> None:
+    """Write all rows to ``console``, in order of time and location; only one partition at a time is in memory."""
+    print(title, *report.columns, sep="\t", file=console)
+    for row in report.sort("datetime", "location").toLocalIterator():
+        print("", *row, sep="\t", file=console)
 
 
 def start_report(obs: DataFrame, table: str, checkpoint: str, period: int | str = 60, compat: bool = False,
                  available_now: bool = False, interval: str | None = None,
-                 query_name: str | None = None) -> StreamingQuery:
-    """Window report in complete mode; the table at ``table`` holds the whole report after each batch."""
+                 query_name: str | None = None, console: TextIO | None = None) -> StreamingQuery:
+    """Window report in complete mode; :func:`read_report` gives the whole report as of the last batch.
+
+    With ``console``, such as ``sys.stdout``, the whole report is also printed after each batch.
+    """
     rep = report_ops.window_report(obs, period, compat=compat)
-    writer = rep.writeStream.outputMode("complete").option("checkpointLocation", checkpoint) \
-        .foreachBatch(_overwrite(table))
+    store = tables.version_writer(obs.sparkSession, table)
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        stored = store(batch)
+        if console is not None:
+            print_report(stored, f"Batch {batch_id}", console)
+
+    writer = rep.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(emit)
     if query_name:
         writer = writer.queryName(query_name)
     return _trigger(writer, available_now, interval).start()
 
 
-def start_console_report(obs: DataFrame, period: int | str = 60, compat: bool = False,
-                         rows: int = 20) -> StreamingQuery:
-    """Print the whole window report after each batch (complete mode, console sink)."""
-    rep = report_ops.window_report(obs, period, compat=compat)
-    return (rep.writeStream.outputMode("complete").format("console")
-            .option("numRows", rows).option("truncate", "true").start())
+def read_report(spark: SparkSession, table: str) -> DataFrame:
+    """The report that :func:`start_report` or :func:`start_enriched_report` stored last."""
+    return tables.read_current(spark, table)
 
 
 def start_enriched_report(obs: DataFrame, table: str, checkpoint: str, period: int | str = 60,
@@ -86,9 +95,10 @@ def start_enriched_report(obs: DataFrame, table: str, checkpoint: str, period: i
     or against the window ``lag`` periods earlier (``"time"``).
     """
     rep = report_ops.window_report(obs, period)
+    store = tables.version_writer(obs.sparkSession, table)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        enrich.enriched_report(batch, lag, by, period).write.mode("overwrite").parquet(table)
+        store(enrich.enriched_report(batch, lag, by, period))
 
     writer = rep.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, available_now, interval).start()
