@@ -8,6 +8,8 @@ repeats with larger ones for the outages that found nobody.
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from weatherlens.operators.observations import consecutive_pairs
@@ -16,6 +18,7 @@ EARTH_RADIUS_KM = 6371.0
 # Cube edges in earth radii, about 100, 400 and 1600 km; nothing is further apart than 2.
 CUBE_EDGES = (1 / 64, 1 / 16, 1 / 4, 2.0)
 DAY_SECONDS = 86_400
+AROUND = "array(" + ", ".join(f"array(cube[0] + {i}, cube[1] + {j}, cube[2] + {k})" for i, j, k in product((-1, 0, 1), repeat=3)) + ")"
 
 
 def usual_positions(obs: DataFrame) -> DataFrame:
@@ -36,9 +39,10 @@ def reporting_stretches(obs: DataFrame, gaps: DataFrame) -> DataFrame:
     return starts.select("id", "first", F.coalesce(F.lead("before").over(by_time), F.max("last").over(Window.partitionBy("id"))).alias("last"))
 
 
-def _cube(lon: Column, lat: Column, edge: float) -> list[Column]:
-    x, y, z = F.cos(F.radians(lat)) * F.cos(F.radians(lon)), F.cos(F.radians(lat)) * F.sin(F.radians(lon)), F.sin(F.radians(lat))
-    return [F.floor((c + 1) / edge) for c in (x, y, z)]
+def _cube(edge: float) -> Column:
+    """The cube that a row's place lies in."""
+    point = ("cos(radians(lat)) * cos(radians(lon))", "cos(radians(lat)) * sin(radians(lon))", "sin(radians(lat))")
+    return F.expr("array(" + ", ".join(f"floor(({c} + 1) / {edge}D)" for c in point) + ")")
 
 
 def _chord(a: str, b: str) -> Column:
@@ -69,11 +73,9 @@ def outage_substitutes(obs: DataFrame, min_gap_seconds: int = 1800) -> DataFrame
     active = stretches.withColumn("day", F.explode(F.sequence(day(F.col("since")), day(F.col("until")))))
     found = gaps.join(places, "id", "left").withColumn("best", F.lit(None).cast("struct<chord: double, id: bigint>"))
     for edge in CUBE_EDGES:
-        own = _cube(F.col("lon"), F.col("lat"), edge)
-        around = F.array(*[F.array(*[c + d for c, d in zip(own, (i, j, k), strict=True)]) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)])
-        open_cubes = F.when(F.col("best").isNull() & F.col("lon").isNotNull(), around)
-        out = found.withColumn("cube", F.explode_outer(open_cubes)).withColumn("day", day(F.unix_micros("gap_start"))).alias("out")
-        near = active.withColumn("cube", F.array(*own)).alias("near")
+        open_cube = F.when(F.col("best").isNull() & F.col("lon").isNotNull(), _cube(edge))
+        out = found.withColumn("cube", open_cube).withColumn("cube", F.explode_outer(F.when(F.col("cube").isNotNull(), F.expr(AROUND)))).withColumn("day", day(F.unix_micros("gap_start"))).alias("out")
+        near = active.withColumn("cube", _cube(edge)).alias("near")
         bridges = ((F.col("out.day") == F.col("near.day")) & (F.col("out.cube") == F.col("near.cube")) & (F.col("out.id") != F.col("near.id"))
                    & (F.col("near.since") <= F.unix_micros("out.gap_start")) & (F.col("near.until") >= F.unix_micros("out.gap_end")))
         candidate = F.when(F.col("near.id").isNotNull() & (_chord("out", "near") <= edge), F.struct(_chord("out", "near").alias("chord"), F.col("near.id").alias("id")))
