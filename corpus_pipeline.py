@@ -34,7 +34,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal numbers, dates and mail addresses in the texts by linked pseudonyms."""
-    return pseudonyms.with_pseudonyms(docs, key="corpus").select(*docs.columns)
+    return pseudonyms.with_pseudonyms(docs, pseudonyms.secret_key(spark)).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -70,6 +70,16 @@ def test_leaks_found_when_edited(spark, no_docs):
     assert leaks.leaked_items(no_docs, items).count() == leaks.leaked_items(docs, items.limit(0)).count() == 0
 
 
+def test_leaks_in_scripts_without_blanks_and_their_place(spark):
+    chinese, copy = "春天的河水从山上流下来，经过村庄和稻田。", prose(3, 40).split()
+    longer = [w for i, word in enumerate(copy) for w in ([word, "added"] if i % 4 == 3 else [word])]
+    docs = spark.createDataFrame([(1, f"他说：{chinese.replace('，', ' ')}然后走了", "zh", "a"), (2, "河水流过山上的村庄", "zh", "a"),
+                                  (3, f"{prose(5, 12)} {' '.join(longer)} {prose(6, 9)}", "en", "a"), (4, "say two words", "en", "a")], SCHEMA)
+    items = spark.createDataFrame([(1, chinese), (2, " ".join(copy)), (3, "Two words!")], "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id): (r.first_word, r.n_words) for r in leaks.leaked_items(docs, items, block=30).collect()}
+    assert found == {(1, 1): (2, 18), (3, 2): (12, len(longer) - 1), (4, 3): (1, 2)}
+
+
 def test_heavily_edited_leaks_beside_an_exact_copy(spark):
     item = prose(100, 40).split()
     copies = [" ".join(item), " ".join(w if (i + 1) % 5 else "changed" for i, w in enumerate(item)), " ".join(w if (i + 1) % 4 else "changed" for i, w in enumerate(item)),
@@ -132,23 +142,30 @@ def test_shards_are_even_with_a_hot_text(spark, odd_docs, no_docs):
     assert sharding.shard_by_bytes(odd_docs).count() == 9 and sharding.shard_by_bytes(no_docs).count() == 0
 
 
-def test_near_duplicates_equal_brute_force(spark, odd_docs, no_docs):
-    pick, base, rows = random.Random(3), prose(0, 150).split(), [(i, prose(i), "en", "s") for i in range(1000, 1200)]
-    for i in range(300):  # near copies of one text, with up to ten changed words
-        copy = list(base)
-        for _ in range(pick.randrange(11)):
-            copy[pick.randrange(150)] = f"new{pick.randrange(10**6)}"
-        rows.append((i, " ".join(copy), "en", "s"))
+def links_of(rows):
     sets = {i: {tuple(t.split()[k:k + 5]) for k in range(len(t.split()) - 4)} for i, t, _, _ in rows}
-    least = {i: i for i in sets}
-    changed = True
-    links = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    return [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+
+
+def smallest_linked(links, ids):
+    least, changed = {i: i for i in ids}, True
     while changed:
         changed = False
         for a, b in links:
             if least[a] != least[b]:
                 least[a] = least[b] = min(least[a], least[b])
                 changed = True
+    return least
+
+
+def test_near_duplicates_equal_brute_force(spark, odd_docs, no_docs):
+    pick, base, rows = random.Random(3), prose(0, 150).split(), [(i, prose(i), "en", "s") for i in range(1000, 1200)]
+    for i in range(300):  # near copies of one text, with up to ten changed words
+        copy = list(base)
+        for _ in range(pick.randrange(11)):
+            copy[pick.randrange(150)] = f"new{pick.randrange(10**6)}"
+        rows.append((i, " ".join(copy), "en", "s"))
+    least = smallest_linked(links_of(rows), [r[0] for r in rows])
     found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert found == least
     kept = {(r.doc_id, r.component_id) for r in near_duplicates.near_duplicate_groups(odd_docs).collect()}
@@ -156,6 +173,44 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs, no_docs):
     assert near_duplicates.near_duplicate_groups(no_docs).count() == 0
 
 
+def test_deep_trees_keep_similar_pairs_together():
+    """Random signature pairs that agree in three quarters of their places meet in some tree at any depth."""
+    noise = np.random.default_rng(1)
+    left = noise.integers(0, 2**16, (1000, near_duplicates.PLACES), np.uint16)
+    right = np.where(noise.random(left.shape) < 0.75, left, left + np.uint16(1))
+    for depth in (2, 6, 10):
+        met = np.zeros(len(left), bool)
+        for tree in range(near_duplicates.trees_needed(0.75, depth)):
+            ends = []
+            for signatures in (left, right):
+                rows, paths = np.arange(len(left)), np.full(len(left), near_duplicates.mixed(np.array([tree + 1], np.uint64))[0])
+                for _ in range(depth):
+                    going, paths = near_duplicates._branches(paths, signatures[rows], 1 / (0.75 * near_duplicates.PLACES))
+                    rows = rows[going]
+                ends.append(set(zip(rows.tolist(), paths.tolist(), strict=True)))
+            met[[row for row, _ in ends[0] & ends[1]]] = True
+        assert met.mean() > 0.98, depth
+
+
+def test_pairs_within_a_large_crowd_on_one_template(spark, monkeypatch):
+    """Texts share over half of their words, so that nodes stay crowded for many levels; each is linked with one other only."""
+    pick, template, rows = random.Random(9), prose(1, 100).split(), []
+    for i in range(0, 120, 2):
+        own = template + prose(f"own {i}", 28).split()
+        twin = list(own)
+        twin[-pick.randrange(1, 24)] = "changed"
+        rows += [(i, " ".join(own), "en", "s"), (i + 1, " ".join(twin), "en", "s")]
+    links, levels = links_of(rows), []
+    split = near_duplicates._split_by_root
+    monkeypatch.setattr(near_duplicates, "_split_by_root", lambda *a: levels.append(1) or split(*a))
+    monkeypatch.setattr(near_duplicates, "SET_BYTES_AT_ONCE", 4000)
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, SCHEMA), crowd=45).collect()}
+    assert len(levels) >= 4 and len(links) == 60
+    assert sum(found[a] == found[b] for a, b in links) >= 0.99 * len(links)
+    least = smallest_linked(links, found)
+    assert all(least[i] == least[c] for i, c in found.items())
+
+
 def test_pseudonyms_keep_format_and_links(spark, no_docs):
     # Made-up personal data: a valid card number, a date, a phone and a network address; then values that are not valid.
     values = ["4111 1111 1111 1111", "2024-02-29", "+1 (017) 555-7713", "10.0.0.1", "123-45-6789", "a.b@example.org"]
@@ -169,6 +224,33 @@ def test_pseudonyms_keep_format_and_links(spark, no_docs):
     assert pseudonyms.with_pseudonyms(no_docs, "made-up key").count() == 0
 
 
+def test_spellings_of_one_number_share_a_pseudonym(spark):
+    # Made-up phone numbers and a well-known test card number.
+    texts = ["+44 20 7946 0958", "+442079460958", "+44 (20) 79460958", "555-123-4567", "(555) 123-4567", "+1 555.123.4567", "at 4 111 11 11 1111 11 11 12/27"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: r.text for r in pseudonyms.with_pseudonyms(docs, "made-up key").collect()}
+    digits = {i: re.sub(r"\D", "", t) for i, t in found.items()}
+    assert digits[0] == digits[1] == digits[2] != re.sub(r"\D", "", texts[0]) and digits[0].startswith("44")
+    assert digits[3] == digits[4] == digits[5][1:] != "5551234567" and digits[5][0] == "1"
+    assert found[6] != texts[6] and found[6].endswith(" 12/27")
+
+
+def test_pseudonym_key_is_a_setting(spark):
+    drawn = pseudonyms.secret_key(spark)
+    assert len(drawn) == 64 and drawn == pseudonyms.secret_key(spark)
+    spark.conf.set("spark.corpus.pseudonymKey", "made-up key")
+    assert pseudonyms.secret_key(spark) == "made-up key"
+    spark.conf.unset("spark.corpus.pseudonymKey")
+
+
+def test_one_more_document_hardly_moves_the_limits(spark):
+    long_words = [(i, " ".join(["extraordinarily"] * (20 + i % 7)), "de", "x") for i in range(201)]
+    others = [(1000 + i, prose(i), "en", "y") for i in range(300)]
+    limits = [quality.group_limits(spark.createDataFrame(long_words[:n] + others, SCHEMA)).where("lang = 'de'").first() for n in (199, 200, 201)]
+    tops = [r.max_word_length for r in limits]
+    assert max(tops) - min(tops) < 0.2 and sorted(tops) in (tops, tops[::-1])
+
+
 def test_cards_beside_other_numbers(spark):
     # Made-up texts around well-known test card numbers.
     card, second = "4111 1111 1111 1111", "5500-0000-0000-0004"

@@ -7,7 +7,7 @@ and dropped words.  Each such edit breaks few pairs, so a copy that reaches the
 least score keeps a known number of them.  Every item has so many seeds that no
 such copy can lack them all; which ones is chosen by how many documents hold them.
 
-The items are the query set.  They are taken in blocks of a stated number, and
+The items are the query set.  They are taken in blocks of a stated size, and
 each block is sent to all executors and met by every document in place, so
 neither a passage that many documents share nor a large item set crowds one
 task.
@@ -16,8 +16,8 @@ task.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +27,24 @@ from weatherlens.llm.batches import parts_by_size
 from weatherlens.llm.shingles import NOT_ALPHANUMERIC, Words, runs
 
 SEED = 2
-LEAST_WORDS = 3
+LEAST_WORDS = 2
+# Thai, Lao, Burmese, Khmer, kana and Chinese characters are written without blanks: each counts as a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+# Ideographic and full-width punctuation.
+WIDE_MARKS = re.compile("[\u3000-\u303f\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]+")
 FILTER_BITS = 20
 SIGNS_AT_ONCE = 8_000_000
 LEAKS = "doc_id bigint, item_id bigint, score double, first_word bigint, n_words bigint"
 
 
+def word_hashes(words: Words, text: str | None) -> np.ndarray:
+    """One hash per word of a text, without case and punctuation."""
+    text = (text or "").lower()
+    if not text.isascii() and UNSPACED.search(text):
+        text = UNSPACED.sub(r" \g<0> ", WIDE_MARKS.sub(" ", text))
+    return words.hashes(text)
+
+
 def alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     """Best local alignment of two word sequences (1 for an equal word, -1 for a changed, added or dropped one): score and end in ``passage``."""
     steps = np.arange(len(passage) + 1)
@@ -53,7 +65,7 @@ class Items:
 
     def __init__(self, rows: list[tuple[int, str]], least_score: float):
         words = Words(NOT_ALPHANUMERIC)
-        hashed = [(item_id, words.hashes(text.lower())) for item_id, text in rows]
+        hashed = [(item_id, word_hashes(words, text)) for item_id, text in rows]
         hashed = [(item_id, w) for item_id, w in hashed if len(w) >= LEAST_WORDS]
         self.least_score = least_score
         self.ids, self.words = [item_id for item_id, _ in hashed], [w for _, w in hashed]
@@ -108,15 +120,27 @@ class Items:
             score, stop = alignment(own, words[low:high])
             share = score / len(own)
             if share >= self.least_score and share > best.get(item[start], (0.0,))[0]:
-                span = min(len(own), stop)
+                _, span = alignment(own[::-1], words[low:low + stop][::-1])  # the same alignment, read from its end
                 best[item[start]] = (share, low + stop - span, span)
         return [(self.ids[i], *found) for i, found in best.items()]
 
 
+def _parts(items: DataFrame, block: int) -> Iterator[list[tuple[int, str]]]:
+    """The items in parts of about ``block`` characters."""
+    part, size = [], 0
+    for row in items.where("text is not null").select("item_id", "text").toLocalIterator():
+        part.append((row["item_id"], row["text"]))
+        size += len(row["text"])
+        if size >= block:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
 def _blocks(documents: DataFrame, items: DataFrame, least_score: float, block: int) -> Iterator:
     """Blocks of items with their seeds chosen, each as a broadcast variable."""
-    rows = ((r["item_id"], r["text"]) for r in items.where("text is not null").select("item_id", "text").toLocalIterator())
-    while part := list(islice(rows, block)):
+    for part in _parts(items, block):
         found = Items(part, least_score)
         if not len(found.pairs):
             continue
@@ -133,7 +157,7 @@ def _counter(shared):
         held = np.zeros(len(distinct), np.int64)
         for part in parts_by_size(batches, SIGNS_AT_ONCE):
             for text in part["text"].to_pylist():
-                pairs = runs(words.hashes((text or "").lower()), SEED)
+                pairs = runs(word_hashes(words, text), SEED)
                 if len(pairs):
                     held[np.searchsorted(distinct, np.unique(pairs[items.found(pairs)]))] += 1
         some = held > 0
@@ -142,20 +166,23 @@ def _counter(shared):
     return count
 
 
-def leaked_items(documents: DataFrame, items: DataFrame, least_score: float = 0.5, block: int = 20_000) -> DataFrame:
+def leaked_items(documents: DataFrame, items: DataFrame, least_score: float = 0.5, block: int = 10_000_000) -> DataFrame:
     """One row per document and test item found in it: doc_id, item_id, ``score`` and the words of the document it covers.
 
     ``score`` is the alignment's share of a full match.  Case, punctuation and
-    blanks don't count.  Null texts hold and leak nothing, nor do items of
-    fewer than three words, which are everyday phrases.  Repeated documents and
-    items give repeated rows.  ``block`` items at a time are held in memory.
+    blanks don't count; in scripts written without blanks each character is a
+    word.  Null texts hold and leak nothing, nor do items of a single word,
+    which cannot be told from everyday use.  Repeated documents and items give
+    repeated rows.  Of several places with an item the best counts, the first
+    of equal ones.  Long texts are searched whole.  Items of about ``block``
+    characters are held in memory at a time.
     """
     def search(shared):
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found, words = shared.value, Words(NOT_ALPHANUMERIC)
             for part in parts_by_size(batches, SIGNS_AT_ONCE):
                 rows = [(doc_id, *leak) for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist(), strict=True)
-                        for leak in found.leaks(words.hashes((text or "").lower()))]
+                        for leak in found.leaks(word_hashes(words, text))]
                 yield pa.RecordBatch.from_pylist([dict(zip(names, row, strict=True)) for row in rows], schema=schema)
 
         return scan
@@ -169,13 +196,13 @@ def leaked_items(documents: DataFrame, items: DataFrame, least_score: float = 0.
     return result
 
 
-def without_leaks(documents: DataFrame, items: DataFrame, least_score: float = 0.5, block: int = 20_000) -> DataFrame:
+def without_leaks(documents: DataFrame, items: DataFrame, least_score: float = 0.5, block: int = 10_000_000) -> DataFrame:
     """The documents in which :func:`leaked_items` finds nothing, decided in place without a join."""
     def clean(shared):
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found, words = shared.value, Words(NOT_ALPHANUMERIC)
             for part in parts_by_size(batches, SIGNS_AT_ONCE):
-                free = [not found.leaks(words.hashes((text or "").lower())) for text in part["text"].to_pylist()]
+                free = [not found.leaks(word_hashes(words, text)) for text in part["text"].to_pylist()]
                 yield part.filter(pa.array(free))
 
         return scan

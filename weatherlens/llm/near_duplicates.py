@@ -7,7 +7,8 @@ their similarity.  A tree node picks a few places at random and sends every
 class down one branch for each, named by the hash there: similar classes often
 meet again, others soon part.  Small nodes are compared exhaustively, crowded
 ones in blocks and then one level deeper unless all their members are linked
-already.  Independent trees repeat this until hardly a pair can be missed.
+already.  Independent trees repeat this until hardly a pair can be missed; since
+each level parts some similar pairs, deeper nodes are given more trees.
 
 What a node's signatures put together is confirmed on full shingle sets, and
 only a spanning link per member leaves a node, so that large groups of near
@@ -17,6 +18,7 @@ copies never become all their pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +34,27 @@ PLACES = 64
 FACTORS = mixed(np.arange(1, PLACES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 PLACE_KEYS = mixed(np.arange(1001, PLACES + 1001, dtype=np.uint64))
 TREES = 16
+MISSED = 0.01  # the share of pairs just at the threshold that may part in every tree
 CROWD = 1000
 SIGNS_AT_ONCE = 8_000_000
+SET_BYTES_AT_ONCE = 200_000_000
+
+
+def trees_needed(similarity: float, depth: int) -> int:
+    """How many trees of ``depth`` levels leave at most MISSED of the pairs with this similarity apart in all of them.
+
+    A pair whose signatures agree in ``a`` places stays together below a node
+    if one of the picked places is among these and the pair stays together there.
+    """
+    agree = np.arange(PLACES + 1)
+    share = np.array([comb(PLACES, a) * similarity**a * (1 - similarity)**(PLACES - a) for a in agree.tolist()])
+    together = np.ones(PLACES + 1)
+    for _ in range(depth):
+        together = 1 - (1 - together / (similarity * PLACES))**agree
+    trees = TREES
+    while (share * (1 - together)**trees).sum() > MISSED:
+        trees += 1
+    return trees
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -69,8 +90,8 @@ def _signatures(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
     return np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint16).reshape(-1, PLACES)
 
 
-def _descend(similarity: float, levels: int):
-    """Send classes down ``levels`` levels, from the roots of all trees or from the node each row names."""
+def _descend(similarity: float, levels: int, trees: range = range(0)):
+    """Send classes down ``levels`` levels, from the roots of these ``trees`` or else from the node each row names."""
     chance = 1 / (similarity * PLACES)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,11 +99,11 @@ def _descend(similarity: float, levels: int):
             for first in range(0, batch.num_rows, 2000):
                 part = batch.slice(first, 2000)
                 signatures = _signatures(part)
-                if "node" in part.schema.names:
-                    rows, paths = np.arange(len(signatures)), part["node"].to_numpy().view(np.uint64)
+                if trees:
+                    rows = np.tile(np.arange(len(signatures)), len(trees))
+                    paths = np.repeat(mixed(np.array(trees, np.uint64) + np.uint64(1)), len(signatures))
                 else:
-                    rows = np.tile(np.arange(len(signatures)), TREES)
-                    paths = np.repeat(mixed(np.arange(1, TREES + 1, dtype=np.uint64)), len(signatures))
+                    rows, paths = np.arange(len(signatures)), part["node"].to_numpy().view(np.uint64)
                 for _ in range(levels):
                     going, paths = _branches(paths, signatures[rows], chance)
                     rows = rows[going]
@@ -184,16 +205,16 @@ def _sized(nodes: DataFrame) -> DataFrame:
     return nodes.join(nodes.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"), "node")
 
 
-def _dealt(rows: DataFrame) -> DataFrame:
-    """Crowded nodes' members dealt at random into nodes of about CROWD."""
-    block = F.pmod(F.xxhash64("class", "node"), F.ceil(F.col("size") / CROWD))
-    return rows.withColumn("node", F.when(F.col("size") <= CROWD, F.col("node")).otherwise(F.xxhash64("node", block)))
+def _dealt(rows: DataFrame, crowd: int) -> DataFrame:
+    """Crowded nodes' members dealt at random into nodes of about ``crowd``."""
+    block = F.pmod(F.xxhash64("class", "node"), F.ceil(F.col("size") / crowd))
+    return rows.withColumn("node", F.when(F.col("size") <= crowd, F.col("node")).otherwise(F.xxhash64("node", block)))
 
 
-def _split_by_root(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _split_by_root(rows: DataFrame, crowd: int) -> tuple[DataFrame, DataFrame]:
     """Crowded nodes in which some members are not linked to the node's largest component yet, from rows with their ``root``.
 
-    Where those strangers are at most CROWD, the first result puts all of them
+    Where those strangers are at most ``crowd``, the first result puts all of them
     into nodes with one part of the largest component each, so that all pairs
     that could still join components meet.  The second result has the nodes
     with more strangers, which have to be branched further.
@@ -201,37 +222,55 @@ def _split_by_root(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     largest = (rows.groupBy("node", "root").count().groupBy("node")
                .agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.max("count").alias("main_size")))
     rows = checkpointed(rows.join(largest, "node").withColumn("strangers", F.col("size") - F.col("main_size")).where("strangers > 0"))
-    parts = F.ceil(F.col("main_size") / CROWD)
+    parts = F.ceil(F.col("main_size") / crowd)
     own_part = F.array(F.pmod(F.xxhash64("class", "node"), parts))
     part = F.explode(F.when(F.col("root") == F.col("main"), own_part).otherwise(F.sequence(F.lit(0).cast("bigint"), parts - 1)))
-    facing = rows.where(F.col("strangers") <= CROWD).select("node", "class", "signature", "root", part.alias("part"))
+    facing = rows.where(F.col("strangers") <= crowd).select("node", "class", "signature", "root", part.alias("part"))
     return (facing.select(F.xxhash64("node", "part").alias("node"), "class", "signature", "root"),
-            rows.where(F.col("strangers") > CROWD).select("node", "class", "signature"))
+            rows.where(F.col("strangers") > crowd).select("node", "class", "signature"))
 
 
-def _linked_classes(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+def _linked_classes(docs: DataFrame, classes: DataFrame, percent: int, crowd: int) -> DataFrame:
     """Every class with a link at ``percent`` or more of similarity, as ``id``, and the ``root`` that its component shares.
 
     Each turn goes one level deeper into the crowded nodes.  It also compares
-    the strangers that the level above left facing a large component.  The root
-    of a class is looked up once a turn, not in every node that holds the class.
+    the strangers that the level above left facing a large component.  The
+    classes that have to go deeper also start in as many new trees as that depth
+    needs.  The root of a class is looked up once a turn, not in every node that
+    holds the class.
     """
     similarity, tasks = percent / 100, 24 + classes.count() // 2000
     members = classes.select("class", "signature", F.col("class").alias("root"))
-    nodes, roots, facing = members.mapInArrow(_descend(similarity, 2), "node bigint, class binary"), None, None
+    depth, trees = 2, trees_needed(similarity, 2)
+    nodes, roots, facing = members.mapInArrow(_descend(similarity, depth, range(trees)), "node bigint, class binary"), None, None
     while True:
         rows = checkpointed(_sized(checkpointed(nodes.distinct().coalesce(tasks))).join(members, "class").coalesce(tasks))
-        dealt = _dealt(rows).select("node", "class", "signature", "root")
+        dealt = _dealt(rows, crowd).select("node", "class", "signature", "root")
         links = _compared(docs, classes, dealt.union(facing) if facing else dealt, percent, tasks)
         roots = components(links.union(roots.select("id", "root")) if roots else links)
-        crowded = rows.where(F.col("size") > CROWD)
+        crowded = rows.where(F.col("size") > crowd)
         if crowded.isEmpty():
             return roots
         members = checkpointed(crowded.select("class", "signature").dropDuplicates(["class"])
                                .join(roots.withColumnRenamed("id", "class"), "class", "left")
                                .withColumn("root", F.coalesce("root", "class")).coalesce(tasks))
-        facing, deeper = _split_by_root(crowded.select("node", "class", "size").join(members, "class"))
+        facing, deeper = _split_by_root(crowded.select("node", "class", "size").join(members, "class"), crowd)
         nodes = deeper.mapInArrow(_descend(similarity, 1), "node bigint, class binary")
+        depth, known = depth + 1, trees
+        trees = max(known, trees_needed(similarity, depth))
+        if trees > known:
+            lost = deeper.select("class", "signature").dropDuplicates(["class"])
+            nodes = nodes.union(lost.mapInArrow(_descend(similarity, depth, range(known, trees)), "node bigint, class binary"))
+
+
+def _by_bytes(clumps: DataFrame, classes: DataFrame) -> DataFrame:
+    """Clumps whose full shingle sets are too large together, dealt into parts of which each two meet in a clump of their own."""
+    sized = clumps.join(classes.select("class", "n_shingles"), "class")
+    parts = sized.groupBy("clump").agg(F.ceil(8 * F.sum("n_shingles") / (SET_BYTES_AT_ONCE / 2)).alias("parts")).where("parts > 2")
+    own = F.pmod(F.xxhash64("class", "clump"), F.col("parts"))
+    pair = F.explode(F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1), lambda other: F.struct(F.least(own, other), F.greatest(own, other))))
+    large = clumps.join(parts, "clump").withColumn("pair", pair).select(F.xxhash64("clump", "pair").alias("clump"), "class")
+    return clumps.join(parts, "clump", "left_anti").select("clump", "class").union(large)
 
 
 def _compared(docs: DataFrame, classes: DataFrame, nodes: DataFrame, percent: int, tasks: int) -> DataFrame:
@@ -240,6 +279,7 @@ def _compared(docs: DataFrame, classes: DataFrame, nodes: DataFrame, percent: in
     least_agreement = similarity - 3.5 * (similarity * (1 - similarity) / PLACES) ** 0.5
     members = nodes.select("node", "class", "signature", F.xxhash64("root").alias("root"))
     clumps = checkpointed(_together(members, "node", tasks).mapInArrow(_clumps(least_agreement), "clump bigint, class binary").distinct().coalesce(tasks))
+    clumps = checkpointed(_by_bytes(clumps, classes).coalesce(tasks))
     wanted = checkpointed(clumps.select("class").distinct().join(classes, "class").select("doc_id").coalesce(tasks))
     texts = docs.join(hinted(wanted, 500_000), "doc_id", "left_semi")
     sets = texts.select("text").mapInArrow(_full_sets, "class binary, shingles binary").dropDuplicates(["class"])
@@ -247,7 +287,7 @@ def _compared(docs: DataFrame, classes: DataFrame, nodes: DataFrame, percent: in
                         .mapInArrow(_confirm(percent), "a binary, b binary").distinct().coalesce(tasks))
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, percent: int = 75, crowd: int = CROWD) -> DataFrame:
     """Per document with an id: doc_id, ``n_shingles``, ``component_id`` and ``kept``.
 
     Words are runs of anything but ASCII blanks, with A-Z as a-z.  Two documents
@@ -257,11 +297,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     links lead to, and the document with that id is the one kept.  Rows without
     a doc_id are left out, since nothing could name them; rows that share a
     doc_id are compared by their own texts.  Other columns of ``docs`` are not used.
+    Nodes of more than ``crowd`` documents are branched further.
     """
     rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     described = checkpointed(rows.mapInArrow(_described, "doc_id bigint, n_shingles bigint, class binary, signature binary"))
-    classes = checkpointed(described.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")))
-    roots = _linked_classes(rows, classes, percent).withColumnRenamed("id", "class")
+    classes = checkpointed(described.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles")))
+    roots = _linked_classes(rows, classes, percent, crowd).withColumnRenamed("id", "class")
     linked = checkpointed(classes.select("class", "doc_id").join(roots, "class"))
     smallest = linked.groupBy("root").agg(F.min("doc_id").alias("_least"))
     least = linked.join(smallest, "root").select("class", "_least")

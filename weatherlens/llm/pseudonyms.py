@@ -10,22 +10,28 @@ format; theirs come from a keyed digest.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
+from functools import cache
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 ROUNDS = 8
 
 MAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 NETWORK = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 PHONE = r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+# Ten digits with an area code, as written within the country.
+NATIONAL = r"(?<![\d+-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}(?![\d-])"
+# International calling codes: 1 and 7, the given ones of two digits, and otherwise three digits.
+CALLING_CODE = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
 # Groups of digits with 13 or more in all, up to a group that belongs to another value; cards are looked for inside.
 OTHER = r"\d+-(?!\d)|(?<= )(?:\d{4}-\d{2}-\d{2}|\d{3}-\d{2}-\d{4})(?![\d-])|(?:\d{1,3}\.){3}\d|[\w.%+-]{1,64}@"
 CARD = rf"(?<![\d.+-])(?!\d+-(?!\d))\d(?:\d|[ -](?!{OTHER})\d){{12,}}+"
-CARD_GROUPS = 5  # the most groups in which a card number is written beside other numbers
-ANY = "|".join([MAIL, NETWORK, PHONE, SOCIAL, DATE, CARD])
+CARD_DIGITS = 19  # the most digits, and so groups, of a card number
+ANY = "|".join([MAIL, NETWORK, PHONE, SOCIAL, DATE, NATIONAL, CARD])
 
 FIRST_DAY, DAYS = -25567, 73049  # 1900-01-01 to 2099-12-31, counted from 1970-01-01
 
@@ -97,18 +103,17 @@ def _cards(value: Column, key: str) -> Column:
     whole groups are replaced, the longer one where two overlap.
     """
     def longest(groups: Column, i: Column) -> Column:
-        stretches = [F.concat(*[F.get(groups, i + k) for k in range(n)]) for n in range(1, CARD_GROUPS + 1)]
-        digits = F.transform(F.array(*stretches), lambda text, n: F.when(_is_card(text), F.struct(
-            F.length(F.regexp_replace(text, "[^0-9]", "")).alias("digits"), (n + 1).alias("n"), text.alias("text"))))
-        return F.array_max(digits)
+        counts = F.sequence(F.lit(1), F.least(F.size(groups) - i, F.lit(CARD_DIGITS)))
+        return F.array_max(F.transform(counts, lambda n: _let(F.array_join(F.slice(groups, i + 1, n), ""), lambda text: F.when(_is_card(text), F.struct(
+            F.length(F.regexp_replace(text, "[^0-9]", "")).alias("digits"), n.alias("n"), text.alias("text"))))))
 
     def replaced(both: Column) -> Column:
         groups, best = both["groups"], both["best"]
 
         def step(state: Column, i: Column) -> Column:
             own = F.get(best, i)
-            rivals = [F.when(own["n"] > k, F.get(best, i + k)["digits"]) for k in range(1, CARD_GROUPS)]
-            taken = own.isNotNull() & (own["digits"] >= F.coalesce(F.greatest(*rivals), F.lit(0)))
+            rival = F.array_max(F.transform(F.slice(best, i + 2, F.coalesce(own["n"], F.lit(1)) - 1), lambda other: other["digits"]))
+            taken = own.isNotNull() & (own["digits"] >= F.coalesce(rival, F.lit(0)))
             return F.when(i < state["next"], state).when(taken, F.struct(
                 (i + own["n"]).alias("next"), F.concat(state["text"], _card(own["text"], key)).alias("text"), (state["n"] + 1).alias("n"))).otherwise(
                 F.struct((i + 1).alias("next"), F.concat(state["text"], F.get(groups, i)).alias("text"), state["n"].alias("n")))
@@ -122,10 +127,12 @@ def _cards(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """Keep the country code, permute the digits after it."""
-    code = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])|^\+\d", 0)
-    rest = F.substr(value, F.length(code) + 1, F.length(value))
-    return F.concat(code, _in_format(rest, permuted_digits(F.regexp_replace(rest, "[^0-9]", ""), key, "phone")))
+    """Keep the country code, permute the digits after it; how a number is grouped makes no difference."""
+    def renumbered(digits: Column) -> Column:
+        code = F.when(value.startswith("+"), F.regexp_extract(digits, CALLING_CODE, 0)).otherwise("")
+        return F.concat(code, permuted_digits(F.substr(digits, F.length(code) + 1, F.length(digits)), key, "phone"))
+
+    return _in_format(value, _let(F.regexp_replace(value, "[^0-9]", ""), renumbered))
 
 
 def _network(value: Column, key: str) -> Column:
@@ -161,12 +168,26 @@ def pseudonym(value: Column, key: str) -> Column:
     """What replaces one match of ``ANY``, as (text, n) with ``n`` values replaced; what is not valid in its format stays."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     single = (F.when(value.contains("@"), _mail(value, key)).when(whole(NETWORK), _network(value, key))
-              .when(value.startswith("+"), _phone(value, key)).when(whole(SOCIAL), _social(value, key))
+              .when(value.startswith("+") | whole(NATIONAL), _phone(value, key)).when(whole(SOCIAL), _social(value, key))
               .when(whole(DATE), _date(value, key)))
     return _let(single, lambda new: F.when(new.isNull(), _cards(value, key)).otherwise(
         F.struct(new.alias("text"), (new != value).cast("int").alias("n"))))
 
 
+def secret_key(spark: SparkSession) -> str:
+    """The key in ``spark.corpus.pseudonymKey``, which links pseudonyms across runs.
+
+    Whoever has the key can undo pseudonyms.  Without the setting, this process
+    draws one at random and keeps it to itself, so nobody can.
+    """
+    return spark.conf.get("spark.corpus.pseudonymKey", None) or _drawn_key()
+
+
+@cache
+def _drawn_key() -> str:
+    return secrets.token_hex(32)
+
+
 def with_pseudonyms(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal values in ``text`` replaced, and ``n_replaced``, how many were.
 

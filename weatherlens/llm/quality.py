@@ -3,8 +3,8 @@
 Fixed cutoffs that suit one language or site reject good text of another.
 Here each (language, source) pair's documents are summarised in mergeable
 quantile sketches, and a document is rejected where a measure lies far outside
-the middle half of its own group.  Small groups borrow the merged sketches of
-their language, and small languages those of the whole corpus.
+the middle half of its own group.  The fewer documents a group has, the more its
+limits lean on those of its language, and those of a language on the whole corpus.
 """
 
 from __future__ import annotations
@@ -93,13 +93,13 @@ def base_failed() -> Column:
     return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
 
 
-def group_limits(docs: DataFrame, spread: float = 4.0, least_rows: int = 200) -> DataFrame:
+def group_limits(docs: DataFrame, spread: float = 4.0, steady: int = 200) -> DataFrame:
     """Per (lang, source): the lowest and highest accepted value of each measure.
 
     A limit lies ``spread`` times the interquartile range beyond a quartile, and
-    at least the measure's own least distance from the median.  Groups with
-    fewer than ``least_rows`` documents use the merged sketches of their
-    language, or of all documents if that is small too.
+    at least the measure's own least distance from the median.  The limits of
+    the group, its language and all documents are averaged: a group of ``steady``
+    documents counts as much as what it leans on, a larger one for more.
     """
     names = list(MEASURES)
     measured = with_base_measures(docs).where("n_words > 0").select(
@@ -115,15 +115,22 @@ def group_limits(docs: DataFrame, spread: float = 4.0, least_rows: int = 200) ->
     overall = renamed(sketches.agg(*merged), "all_")
     groups = (sketches.join(by_lang, F.col("lang").eqNullSafe(F.col("_lang"))).drop("_lang")
               .join(F.broadcast(overall)))
+    def blended(own: Column, lang: Column, everyone: Column) -> Column:
+        weight = lambda rows: F.col(rows) / (F.col(rows) + steady)
+        wider = weight("lang_rows") * lang + (1 - weight("lang_rows")) * everyone
+        return weight("rows") * own + (1 - weight("rows")) * wider
+
     limits = []
     for m in names:
-        sketch = (F.when(F.col("rows") >= least_rows, F.col(m))
-                  .when(F.col("lang_rows") >= least_rows, F.col(f"lang_{m}")).otherwise(F.col(f"all_{m}")))
-        low, middle, high = [F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75)]
         _, above, beneath = MEASURES[m]
-        limits.append(F.greatest(high + spread * (high - low), middle + above).alias(f"max_{m}"))
+        highest, lowest = [], []
+        for sketch in (m, f"lang_{m}", f"all_{m}"):
+            low, middle, high = [F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75)]
+            highest.append(F.greatest(high + spread * (high - low), middle + above))
+            lowest.append(F.least(low - spread * (high - low), middle - (beneath or 0)))
+        limits.append(blended(*highest).alias(f"max_{m}"))
         if beneath is not None:
-            limits.append(F.least(low - spread * (high - low), middle - beneath).alias(f"min_{m}"))
+            limits.append(blended(*lowest).alias(f"min_{m}"))
     return groups.select("lang", "source", *limits)
 
 

@@ -39,7 +39,7 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
 
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with personal numbers, dates and mail addresses replaced by linked pseudonyms."""
-    return pseudonyms.with_pseudonyms(table(spark, folder, "documents"), key="corpus").select("doc_id", "text", "n_replaced")
+    return pseudonyms.with_pseudonyms(table(spark, folder, "documents"), pseudonyms.secret_key(spark)).select("doc_id", "text", "n_replaced")
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
