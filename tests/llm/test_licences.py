@@ -33,5 +33,22 @@ def test_notices_and_families(found):
     assert all(0.5 <= r.chance <= 1 and 0.5 <= r.share <= 1 for r in found)
 
 
+def test_wordings_that_are_not_in_the_templates(spark):
+    # Made-up documents; the notices are usual wordings that the templates don't have as they stand.
+    notices = {
+        1: ("bsd", "The code is available under the 3-Clause BSD License."), 2: ("apache", "// SPDX-License-Identifier: Apache-2.0 WITH LLVM-exception"),
+        3: ("mozilla", "the contents of this file are subject to the terms of the Mozilla Public License, version 2.0"),
+        4: ("lgpl", "you can redistribute it under the terms of the GNU Lesser General Public License, version 3"),
+        5: ("public domain", "Free and unencumbered software, released into the public domain by its author."),
+        6: ("gpl", "This program is free software; you can redistribute it\nand/or modify it under the terms of the GNU General Public License as published"),
+        7: ("mit", "Permission is hereby granted, free of charge,\nto any person obtaining a copy of this software and its files"),
+        8: ("unknown", "Licensed under the terms of the Example Source License, version 1.1.")}
+    plain = ["The museum needs a license to show old films.", "His driving licence was found in the river."]
+    rows = [(i, f"{prose(i)}\n" + (notices[i][1] if i in notices else plain[i % 2] if i % 9 == 0 else prose(i + 900)) + f"\n{prose(i + 5000)}") for i in range(400)]
+    got = sorted((r.doc_id, r.family, r.line) for r in licences.licence_notices(spark.createDataFrame(rows, "doc_id bigint, text string")).collect())
+    # the second line of notice 6 is enough by itself
+    assert got == [(i, family, 2 if i == 6 else 1) for i, (family, _) in notices.items()], got
+
+
 def test_empty_table(spark):
     assert licences.licence_notices(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -1,36 +1,56 @@
 """Licence notices in documents, by a trained paragraph classifier that templates confirm.
 
-Each line is a paragraph.  A logistic regression over hashed words and word
-pairs names its licence family or ``unknown``.  It learns from paragraphs of
-the documents themselves: half of a small sample stay as they are, the others
-get a notice in front of their first words.  Paragraphs that it did not learn
-from calibrate the chance that a paragraph is a notice at all.  A notice also
-has to share enough words and word pairs with one of its family's templates.
+Each line is a paragraph, and so are two neighbouring lines where one speaks of
+rights, since notices are often wrapped.  A logistic regression over hashed
+words and word pairs gives each licence family a chance, and one to no notice.
+It learns from paragraphs of the documents themselves: half of a small sample
+stay as they are or get an everyday sentence about licences in front of their
+first words, the others a notice.  Paragraphs that it did not learn from
+calibrate the chance that a paragraph is a notice at all.  Of the families that
+it finds likely, the one with the closest template is taken, if that shares
+enough words and word pairs with the notice.  What is very likely a notice, but like no template, is of an unknown
+licence.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from weatherlens.llm.storage import checkpointed
 
-# Usual wording of licence notices by family.
+# Usual wording of licence notices by family: headers, short forms and file tags.
 TEMPLATES = {
-    "apache": ["Licensed under the Apache License, Version 2.0."],
-    "mit": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "Released under the MIT License."],
+    "apache": ["Licensed under the Apache License, Version 2.0.", "SPDX-License-Identifier: Apache-2.0",
+               "you may not use this file except in compliance with the License"],
+    "mit": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "Released under the MIT License.",
+            "This project is licensed under the terms of the MIT license.", "SPDX-License-Identifier: MIT"],
+    "isc": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+            "Licensed under the ISC License.", "SPDX-License-Identifier: ISC"],
     "gpl": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
-            "This work is licensed under the GNU General Public License, version 3."],
-    "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
-    "creative commons": ["This work is licensed under a Creative Commons Attribution 4.0 International License.", "Licensed under CC BY-NC 4.0."],
-    "all rights reserved": ["All rights reserved."],
+            "under the terms of the GNU General Public License", "This work is licensed under the GNU General Public License, version 3.", "Licensed under the GPL v2 or later.", "SPDX-License-Identifier: GPL-3.0-or-later"],
+    "lgpl": ["under the terms of the GNU Lesser General Public License", "Licensed under the LGPL.", "SPDX-License-Identifier: LGPL-2.1-only"],
+    "agpl": ["under the terms of the GNU Affero General Public License", "Licensed under the AGPL.", "SPDX-License-Identifier: AGPL-3.0-only"],
+    "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted", "Licensed under the BSD 3-Clause License.",
+            "Use of this source code is governed by a BSD-style license.", "SPDX-License-Identifier: BSD-2-Clause"],
+    "mozilla": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "SPDX-License-Identifier: MPL-2.0"],
+    "creative commons": ["This work is licensed under a Creative Commons Attribution 4.0 International License.", "Licensed under CC BY-NC 4.0.",
+                         "SPDX-License-Identifier: CC-BY-4.0"],
+    "public domain": ["This is free and unencumbered software released into the public domain.", "SPDX-License-Identifier: Unlicense"],
+    "all rights reserved": ["All rights reserved.", "Unauthorized copying of this file is strictly prohibited."],
 }
+# Sentences that speak of licences without giving one.
+EVERYDAY = ["She renewed her driving licence last week.", "The restaurant lost its licence to sell wine.", "He took some poetic license with the story.",
+            "You need permission from your parents to go.", "The fishing license costs twenty dollars a year.", "The doctor was licensed to practise in two states."]
 FAMILIES = ["unknown", *TEMPLATES]
 NOTICES = [(FAMILIES.index(family), text) for family, own in TEMPLATES.items() for text in own]
-MENTION = "(?i)licen[sc]|permission|redistribut|rights reserved"
+MENTION = "(?i)licen[sc]|permission|permitted|redistribut|rights reserved|prohibited|public domain"
+LEAST_FAMILY_CHANCE = 0.02
 
 
 def _once(column: Column) -> Column:
@@ -47,8 +67,14 @@ def _terms(text: Column) -> Column:
     return F.transform(F.array(F.array_remove(F.split(F.lower(text), "[^a-z0-9]+"), "")), with_pairs)[0]
 
 
+def _known_terms(text: str) -> list[str]:
+    """The distinct terms of a template, as :func:`_terms` gives them."""
+    words = [w for w in re.split("[^a-z0-9]+", text.lower()) if w]
+    return sorted({*words, *map(" ".join, zip(words, words[1:]))})
+
+
 def _examples(docs: DataFrame, sample: int) -> DataFrame:
-    """(label, terms, learn): one paragraph of each of about ``sample`` documents, half of them with a notice, and the bare templates."""
+    """(label, terms, learn): one paragraph of each of about ``sample`` documents, half of them with a notice, and the bare sentences."""
     def draw(what: str, below: int) -> Column:
         return F.pmod(F.xxhash64("text", F.lit(what)), F.lit(below)).cast("int")
 
@@ -60,9 +86,11 @@ def _examples(docs: DataFrame, sample: int) -> DataFrame:
     notices = F.array(*[F.struct(F.lit(float(label)).alias("label"), F.lit(text).alias("text")) for label, text in NOTICES])
     notice = F.when(draw("kind", 2) == 0, F.get(notices, draw("notice", len(NOTICES))))
     first_words = F.array_join(F.slice(F.split("own", " "), 1, draw("words", 12)), " ")
-    text = F.when(notice.isNull(), F.col("own")).otherwise(F.concat_ws(" ", notice["text"], first_words))
+    everyday = F.when(draw("everyday", 4) == 0, F.get(F.lit(EVERYDAY), draw("sentence", len(EVERYDAY))))
+    put_first = F.coalesce(notice["text"], everyday)
+    text = F.when(put_first.isNull(), F.col("own")).otherwise(F.concat_ws(" ", put_first, first_words))
     made = drawn.select(F.coalesce(notice["label"], F.lit(0.0)).alias("label"), _terms(text).alias("terms"), (draw("use", 3) > 0).alias("learn"))
-    bare = docs.sparkSession.createDataFrame([(0.0, ""), *[(float(label), text) for label, text in NOTICES]], "label double, text string")
+    bare = docs.sparkSession.createDataFrame([(0.0, ""), *[(0.0, text) for text in EVERYDAY], *[(float(label), text) for label, text in NOTICES]], "label double, text string")
     return checkpointed(made.unionByName(bare.select("label", _terms(F.col("text")).alias("terms"), F.explode(F.array(F.lit(True), F.lit(False))).alias("learn"))))
 
 
@@ -84,26 +112,50 @@ def train(docs: DataFrame, sample: int = 3000) -> tuple[PipelineModel, float, fl
     return model, float(scale.coefficients[0]), float(scale.intercept)
 
 
-def licence_notices(docs: DataFrame, least_chance: float = 0.5, least_share: float = 0.5, sample: int = 3000) -> DataFrame:
+def _paragraphs(docs: DataFrame) -> DataFrame:
+    """(doc_id, line, lines, text): every line with a letter, and two lines as one where either mentions rights."""
+    def units(lines: Column) -> Column:
+        single = F.transform(lines, lambda text, i: F.struct(i.alias("line"), F.lit(1).alias("lines"), text.alias("text")))
+        after = lambda i: F.get(lines, i + 1)
+        double = F.transform(lines, lambda text, i: F.when(after(i).rlike("[A-Za-z]") & (text.rlike(MENTION) | after(i).rlike(MENTION)), F.struct(
+            i.alias("line"), F.lit(2).alias("lines"), F.concat(text, F.lit(" "), after(i)).alias("text"))))
+        return F.when(F.exists(lines, lambda text: text.rlike(MENTION)), F.concat(single, double)).otherwise(single)
+
+    numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("_row"))
+    found = numbered.select("doc_id", "_row", F.explode(F.transform(F.array(F.split("text", "\n")), units)[0]).alias("p"))
+    return found.select("doc_id", "_row", "p.*").where("text rlike '[A-Za-z]'")
+
+
+def licence_notices(docs: DataFrame, least_chance: float = 0.5, least_share: float = 0.5, least_unknown: float = 0.9, sample: int = 3000) -> DataFrame:
     """One row per licence notice: doc_id, ``line`` (from 0), ``family``, ``chance`` and ``share``.
 
-    ``chance`` is the calibrated chance that the line is a notice, and ``share``
-    the part of the best template's words and word pairs that it has.  Null and
-    empty texts have no notices; repeated rows are each reported, also those
+    ``chance`` is the calibrated chance that the paragraph is a notice, and
+    ``share`` the part of the best template's words and word pairs that it has.
+    Without a template of ``least_share``, a notice of at least
+    ``least_unknown`` chance has the family ``unknown``.  A notice over two
+    lines is reported at the first, unless one of them is a notice alone.  Null
+    and empty texts have no notices; repeated rows are each reported, also those
     without a doc_id.  Other columns of ``docs`` are not used.
     """
     model, slope, offset = train(docs, sample)
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text")).where("text rlike '[A-Za-z]'")
-    found = model.transform(lines.withColumn("terms", _terms(F.col("text"))))
-    found = found.select("doc_id", "line", "text", _once(vector_to_array("probability")).alias("chances"))
-    families = F.slice("chances", 2, len(TEMPLATES))
-    best = F.array_position("chances", F.array_max(families)).cast("int")
-    named = (found.withColumn("chance", 1 / (1 + F.exp(-(slope * _margin(F.col("chances")) + offset)))).where(F.col("chance") >= least_chance)
-             .select("doc_id", "line", _once(_terms(F.col("text"))).alias("terms"), F.element_at(F.lit(FAMILIES), best).alias("family"), "chance"))
-
-    def shared(text: str) -> Column:
-        own = F.array_distinct(_terms(F.lit(text)))
-        return F.size(F.array_intersect("terms", own)) / F.size(own)
-
-    share = F.greatest(F.lit(0.0), *[F.when(F.col("family") == FAMILIES[label], shared(text)) for label, text in NOTICES])
-    return named.select("doc_id", "line", "family", "chance", share.alias("share")).where(F.col("share") >= least_share)
+    found = model.transform(_paragraphs(docs).withColumn("terms", _terms(F.col("text"))))
+    found = found.select("doc_id", "_row", "line", "lines", "text", _once(vector_to_array("probability")).alias("chances"))
+    likely = (found.withColumn("chance", 1 / (1 + F.exp(-(slope * _margin(F.col("chances")) + offset)))).where(F.col("chance") >= least_chance)
+              .select("doc_id", "_row", "line", "lines", "chances", _once(_terms(F.col("text"))).alias("terms"), "chance"))
+
+    def compared(label: int, text: str) -> Column:
+        own = F.lit(_known_terms(text))
+        share = F.size(F.array_intersect("terms", own)) / F.size(own)
+        confirmed = (share >= least_share) & (F.get("chances", F.lit(label)) >= LEAST_FAMILY_CHANCE)
+        return F.struct(confirmed.alias("confirmed"), share.alias("share"), F.lit(FAMILIES[label]).alias("family"))
+
+    best = F.array_max(F.array(*[compared(label, text) for label, text in NOTICES]))
+    named = (likely.select("doc_id", "_row", "line", "lines", "chance", _once(best).alias("best")).where(F.col("best.confirmed") | (F.col("chance") >= least_unknown))
+             .select("doc_id", "_row", "line", "lines", F.when(F.col("best.confirmed"), F.col("best.family")).otherwise("unknown").alias("family"),
+                     "chance", F.col("best.share").alias("share")))
+    # Of paragraphs that overlap, a confirmed one goes first, then a single line, then the upper one.
+    rank = F.struct((F.col("family") == "unknown").alias("unknown"), "lines", "line")
+    near = Window.partitionBy("_row").orderBy("line").rangeBetween(-1, 1)
+    beaten = F.exists(F.collect_list(F.struct(rank.alias("rank"), F.col("line").alias("line"), F.col("lines").alias("lines"))).over(near), lambda other: (
+        (other["rank"] < rank) & (other["line"] < F.col("line") + F.col("lines")) & (F.col("line") < other["line"] + other["lines"])))
+    return named.withColumn("beaten", beaten).where("not beaten").select("doc_id", "line", "family", "chance", "share")
