@@ -46,8 +46,8 @@ def test_wordings_that_are_not_in_the_templates(spark):
     plain = ["The museum needs a license to show old films.", "His driving licence was found in the river."]
     rows = [(i, f"{prose(i)}\n" + (notices[i][1] if i in notices else plain[i % 2] if i % 9 == 0 else prose(i + 900)) + f"\n{prose(i + 5000)}") for i in range(400)]
     got = sorted((r.doc_id, r.family, r.line) for r in licences.licence_notices(spark.createDataFrame(rows, "doc_id bigint, text string")).collect())
-    # the second line of notice 6 is enough by itself
-    assert got == [(i, family, 2 if i == 6 else 1) for i, (family, _) in notices.items()], got
+    # the second lines of notices 6 and 7 are enough by themselves
+    assert got == [(i, family, 2 if i in (6, 7) else 1) for i, (family, _) in notices.items()]
 
 
 def test_empty_table(spark):
