@@ -38,7 +38,7 @@ TEMPLATES = {
     "agpl": ["under the terms of the GNU Affero General Public License", "Licensed under the AGPL.", "SPDX-License-Identifier: AGPL-3.0-only"],
     "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted", "Licensed under the BSD 3-Clause License.",
             "Use of this source code is governed by a BSD-style license.", "SPDX-License-Identifier: BSD-2-Clause"],
-    "mozilla": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "SPDX-License-Identifier: MPL-2.0"],
+    "mozilla": ["Mozilla Public License", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "SPDX-License-Identifier: MPL-2.0"],
     "creative commons": ["This work is licensed under a Creative Commons Attribution 4.0 International License.", "Licensed under CC BY-NC 4.0.",
                          "SPDX-License-Identifier: CC-BY-4.0"],
     "public domain": ["This is free and unencumbered software released into the public domain.", "SPDX-License-Identifier: Unlicense"],
@@ -67,10 +67,16 @@ def _terms(text: Column) -> Column:
     return F.transform(F.array(F.array_remove(F.split(F.lower(text), "[^a-z0-9]+"), "")), with_pairs)[0]
 
 
-def _known_terms(text: str) -> list[str]:
-    """The distinct terms of a template, as :func:`_terms` gives them."""
+def _template_terms(text: str) -> set[str]:
+    """The terms of a template, as :func:`_terms` gives them."""
     words = [w for w in re.split("[^a-z0-9]+", text.lower()) if w]
-    return sorted({*words, *map(" ".join, zip(words, words[1:]))})
+    return {*words, *map(" ".join, zip(words, words[1:]))}
+
+
+def _telling_terms(text: str) -> list[str]:
+    """A template's terms without those that three families or more use, such as "licensed under"."""
+    families = [set().union(*map(_template_terms, own)) for own in TEMPLATES.values()]
+    return sorted(t for t in _template_terms(text) if sum(t in family for family in families) < 3)
 
 
 def _examples(docs: DataFrame, sample: int) -> DataFrame:
@@ -130,7 +136,8 @@ def licence_notices(docs: DataFrame, least_chance: float = 0.5, least_share: flo
     """One row per licence notice: doc_id, ``line`` (from 0), ``family``, ``chance`` and ``share``.
 
     ``chance`` is the calibrated chance that the paragraph is a notice, and
-    ``share`` the part of the best template's words and word pairs that it has.
+    ``share`` the part of the best template's telling words and word pairs that it
+    has.
     Without a template of ``least_share``, a notice of at least
     ``least_unknown`` chance has the family ``unknown``.  A notice over two
     lines is reported at the first, unless one of them is a notice alone.  Null
@@ -144,7 +151,7 @@ def licence_notices(docs: DataFrame, least_chance: float = 0.5, least_share: flo
               .select("doc_id", "_row", "line", "lines", "chances", _once(_terms(F.col("text"))).alias("terms"), "chance"))
 
     def compared(label: int, text: str) -> Column:
-        own = F.lit(_known_terms(text))
+        own = F.lit(_telling_terms(text))
         share = F.size(F.array_intersect("terms", own)) / F.size(own)
         confirmed = (share >= least_share) & (F.get("chances", F.lit(label)) >= LEAST_FAMILY_CHANCE)
         return F.struct(confirmed.alias("confirmed"), share.alias("share"), F.lit(FAMILIES[label]).alias("family"))
