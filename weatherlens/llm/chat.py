@@ -16,9 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 START, END = "<|im_start|>", "<|im_end|>"
-# What follows the first character of the control strings <|im_start|>, <|im_end|>, <|endoftext|>, <s>, </s>,
+# Stands for a line break in a role, which is one line.
+BREAK = "<|newline|>"
+# What follows the first character of the control strings <|im_start|>, <|im_end|>, <|endoftext|>, <|newline|>, <s>, </s>,
 # <<SYS>>, <</SYS>>, [INST] and [/INST].
-CONTROL = r"(\|im_start\|>|\|im_end\|>|\|endoftext\|>|/?s>|/?SYS>|/?INST\])"
+CONTROL = r"(\|im_start\|>|\|im_end\|>|\|endoftext\|>|\|newline\|>|/?s>|/?SYS>|/?INST\])"
 EVENT_KINDS = ("message", "delta", "edit", "regenerate")
 
 
@@ -57,10 +59,10 @@ def rendered(messages: DataFrame) -> DataFrame:
     The segments' texts joined together are the training text; ``trained``
     marks those under the loss mask, which are the assistant's texts alone
     without their markers.  Messages follow ``message`` order.  A null role is
-    written as an empty one, and line breaks in a role as blanks.  One
+    written as an empty one, and a line break in a role as ``<|newline|>``.  One
     conversation is one output row, so its text has to fit into a row.
     """
-    turn = F.struct("message", F.translate(F.coalesce("role", F.lit("")), "\r\n", "  ").alias("role"),
+    turn = F.struct("message", F.coalesce("role", F.lit("")).alias("role"),
                     F.coalesce("text", F.lit("")).alias("text"))
     turns = messages.groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
 
@@ -68,7 +70,7 @@ def rendered(messages: DataFrame) -> DataFrame:
         return F.struct(text.alias("text"), trained.alias("trained"))
 
     def parts(t: Column) -> Column:
-        return F.array(segment(F.concat(F.lit(START), escape(t["role"]), F.lit("\n")), F.lit(False)),
+        return F.array(segment(F.concat(F.lit(START), F.replace(escape(t["role"]), F.lit("\n"), F.lit(BREAK)), F.lit("\n")), F.lit(False)),
                        segment(escape(t["text"]), t["role"] == "assistant"),
                        segment(F.lit(END + "\n"), F.lit(False)))
 
@@ -80,7 +82,7 @@ def read_back(conversations: DataFrame) -> DataFrame:
     formatted = conversations.select("conv_id", "segments", F.array_join(F.col("segments.text"), "").alias("formatted"))
     blocks = F.array_remove(F.split("formatted", r"(^|(?<=\n))<\|im_start\|>"), "")
     turns = F.transform(blocks, lambda b: F.struct(
-        unescape(F.substring_index(b, "\n", 1)).alias("role"),
+        unescape(F.replace(F.substring_index(b, "\n", 1), F.lit(BREAK), F.lit("\n"))).alias("role"),
         unescape(b.substr(F.char_length(F.substring_index(b, "\n", 1)) + 2,
                           F.char_length(b) - F.char_length(F.substring_index(b, "\n", 1)) - 2 - len(END))).alias("text")))
     learned = F.transform(F.filter("segments", lambda s: s["trained"]), lambda s: unescape(s["text"]))

@@ -10,7 +10,6 @@ them weigh the shares of hashed byte triples of the lower-cased text.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -32,7 +31,6 @@ UNKNOWN = "und"
 BINS = 2048
 SEGMENT = 1 << 20
 SIGNS_AT_ONCE = 8_000_000
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def triple_shares(text: str) -> np.ndarray:
@@ -78,7 +76,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its chance; ``und`` and 0 for texts without letters or a model without languages."""
-        if not text or not self.families or not LETTER.search(text):
+        if not text or not self.families or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         shares = triple_shares(text)
         families = _chances(list(self.families), self.between, shares)
@@ -129,7 +127,12 @@ def train(labelled: DataFrame, families: dict[str, list[str]] | None = None, row
 
 
 def predicted(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per document: doc_id, ``lang_pred`` and ``score`` (0 to 1), from its whole text alone."""
+    """Per document: doc_id, ``lang_pred`` and ``score`` (0 to 1), from its whole text alone.
+
+    Repeated rows are each judged, and an empty table gives an empty result.
+    Of equally likely languages the first in the model is taken.  Other columns
+    of ``docs`` are not used.
+    """
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts_by_size(batches, SIGNS_AT_ONCE):
             languages, scores = zip(*map(model.predict, part["text"].to_pylist()), strict=True)

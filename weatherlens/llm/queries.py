@@ -70,7 +70,7 @@ def toxicity_scores(spark: SparkSession, folder: str, sample: int = 20_000) -> D
     model = toxicity.train(docs.select("doc_id", "text").join(hinted(chosen, 2 * sample), "doc_id"))
     scores = toxicity.scored(docs, model)
     return scores.select("doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score",
-                         (F.col("score") >= 0.5).cast("int").alias("predicted"), F.size("spans").alias("n_toxic_words"))
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"), F.size("spans").alias("n_toxic_words"), "spans")
 
 
 def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:

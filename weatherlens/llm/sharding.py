@@ -6,23 +6,27 @@ a text with very many copies can still be cut.  The key space is divided into
 cells.  Each pass counts exact bytes and rows below the cell boundaries across
 all partitions, and the next pass probes only inside the cells that hold a
 shard boundary or too many bytes.  When every boundary meets the tolerance, one
-exchange deals the documents to their cells.
+exchange deals the documents to their cells.  Equal texts go to one shard, unless
+they are so many that the shards would become uneven.
 """
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from weatherlens.llm.storage import checkpointed
 
 KEY_BITS = 62
+TEXT_BITS = 31
 
 
 def _sort_key(docs: DataFrame) -> Column:
-    half = 2**31 - 1
+    half = 2**TEXT_BITS - 1
     others = [F.col(c) for c in docs.columns if c != "text"]
     low = F.xxhash64(*others).bitwiseAND(F.lit(half)) if others else F.lit(0).cast("bigint")
-    return F.shiftleft(F.xxhash64("text").bitwiseAND(F.lit(half)), 31) + low
+    return F.shiftleft(F.xxhash64("text").bitwiseAND(F.lit(half)), TEXT_BITS) + low
 
 
 def _cell(key: Column, split: list[set[int]], bits: int) -> Column:
@@ -72,12 +76,19 @@ def _start(cell: int) -> int:
     return (cell - (1 << level_bits)) << (KEY_BITS - level_bits)
 
 
-def shard_by_bytes(docs: DataFrame, shards: int = 16, tolerance: float = 0.002, bits: int = 14) -> DataFrame:
+def _text(cell: int) -> int:
+    """One number for all cells that hold parts of one text, and one for each cell of whole texts."""
+    return _start(cell) >> KEY_BITS - TEXT_BITS if cell.bit_length() - 1 > TEXT_BITS else -cell
+
+
+def shard_by_bytes(docs: DataFrame, shards: int = 16, tolerance: float = 0.002, bits: int = 14, largest_group: float = 0.05) -> DataFrame:
     """``docs`` plus ``size``, ``shard`` and ``slot``.
 
     ``size`` is the text's UTF-8 bytes plus one (one for a null text), and the
     shards' sums of it differ from an equal share by about ``tolerance`` of a
-    share, or by half of the document that lies on a boundary.  ``slot``
+    share, or by half of the document or group of equal texts that lies on a
+    boundary.  Equal texts share a shard if they fill at most ``largest_group``
+    of one; larger groups are cut like other rows.  ``slot``
     numbers a shard's documents from 0 without gaps, in key order.  An empty
     table gives an empty result.  Rows equal in all columns count as separate
     documents; their order among each other is arbitrary.  Columns of ``docs``
@@ -92,11 +103,15 @@ def shard_by_bytes(docs: DataFrame, shards: int = 16, tolerance: float = 0.002,
     split, cells = _histogram(keyed, bits, shards, tolerance)
     total = sum(size for _, size, _ in cells)
     places, below, first = [], 0, [0] * shards
-    for cell, size, rows in cells:
-        shard = min(shards - 1, (2 * below + size) * shards // (2 * total))
-        places.append((cell, shard, first[shard]))
-        first[shard] += rows
-        below += size
+    for _, parts in groupby(cells, lambda c: _text(c[0])):
+        parts = list(parts)
+        start, group = below, sum(size for _, size, _ in parts)
+        for cell, size, rows in parts:
+            twice_middle = 2 * start + group if group * shards <= largest_group * total else 2 * below + size
+            shard = min(shards - 1, twice_middle * shards // (2 * total))
+            places.append((cell, shard, first[shard]))
+            first[shard] += rows
+            below += size
     placed = docs.sparkSession.createDataFrame(places, "_cell bigint, shard int, _first bigint")
     in_cell = F.row_number().over(Window.partitionBy("_cell").orderBy("_key"))
     return (sized.withColumn("_cell", _cell(F.col("_key"), split, bits))

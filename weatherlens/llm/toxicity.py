@@ -17,17 +17,23 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from weatherlens.llm.batches import parts_by_size
 from weatherlens.llm.storage import checkpointed
 
 WORD = re.compile(r"[^\W\d_]+")
+PAD = -1  # the level of places behind a text's last word
 LEVELS = 8
 WINDOW = 25
 SIGNS_AT_ONCE = 8_000_000
 
 
+def _lowered(text: str) -> str:
+    """The text in lower case, with every character in its place; of all characters only this one would become two."""
+    return text.replace("\u0130", "i").lower()
+
+
 @dataclass
 class ToxicityModel:
     """Words with their level of evidence, and the field's weights: one per level, then for entering, leaving and staying in a toxic span."""
@@ -69,43 +75,48 @@ class ToxicityModel:
 
     def tag(self, text: str | None) -> tuple[float, list[tuple[int, int, float]]]:
         """The document's score, which is its likeliest word's chance, and (start, end, chance) in characters of words at 0.5 or more."""
-        lowered = (text or "").lower()
+        lowered = _lowered(text or "")
         found = WORD.findall(lowered)
         if self.words.keys().isdisjoint(found):
             return 0.0, []
         places = [i for i, word in enumerate(found) if word in self.words]
         chances = self.marginals(places, [self.words[found[i]] for i in places], len(found))
         toxic = {place: chance for place, chance in zip(places, chances, strict=True) if chance >= 0.5}
-        where = WORD.finditer(text if len(lowered) == len(text) else lowered) if toxic else ()
+        where = WORD.finditer(lowered) if toxic else ()
         return max(chances), [(m.start(), m.end(), toxic[i]) for i, m in enumerate(where) if i in toxic]
 
 
-def _evidence(toxic: int, clean: int, all_toxic: int, all_clean: int) -> int:
-    """Level 0 (none) to LEVELS - 1 from the documents of each kind that hold a word."""
-    odds = np.log((toxic + 0.5) / (all_toxic + 1)) - np.log((clean + 0.5) / (all_clean + 1))
-    return int(np.clip(odds * np.log1p(toxic) / 4, 0, LEVELS - 1)) if toxic > 2 else 0
+def _evidence(all_toxic: int, all_clean: int) -> Column:
+    """Level 0 (none) to LEVELS - 1 from the numbers of ``toxic`` and ``clean`` documents that hold a word."""
+    odds = F.log((F.col("toxic") + 0.5) / (all_toxic + 1)) - F.log((F.col("clean") + 0.5) / (all_clean + 1))
+    level = F.greatest(F.lit(0.0), F.least(F.lit(LEVELS - 1.0), odds * F.log1p("toxic") / 4))
+    return F.when(F.col("toxic") > 2, level).otherwise(0).cast("int")
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = {True: Counter(), False: Counter()}
     for part in parts_by_size(batches, SIGNS_AT_ONCE):
         for text, toxic in zip(part["text"].to_pylist(), part["toxic"].to_pylist(), strict=True):
-            counts[bool(toxic)].update({"", *WORD.findall(text.lower())})
+            counts[bool(toxic)].update({"", *WORD.findall(_lowered(text))})
     words = list(counts[True].keys() | counts[False].keys())
     yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), *[pa.array([counts[k][w] for w in words], pa.int64()) for k in (True, False)]],
                                      ["word", "toxic", "clean"])
 
 
 def _windows(levels: dict[str, int]):
-    """Stretches of WINDOW words around evidence, and each document's first one: the words' levels, and whether each is toxic."""
+    """Stretches of WINDOW words around evidence, and each document's first one: the words' levels, and whether each is toxic.
+
+    A text's last stretch is filled up with PAD.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts_by_size(batches, SIGNS_AT_ONCE):
             seen, tags = [], []
             for text, toxic in zip(part["text"].to_pylist(), part["toxic"].to_pylist(), strict=True):
-                values = [levels.get(word, 0) for word in WORD.findall(text.lower())]
-                for start in range(0, len(values) - WINDOW + 1, WINDOW):
+                values = [levels.get(word, 0) for word in WORD.findall(_lowered(text))]
+                for start in range(0, len(values), WINDOW):
                     window = values[start:start + WINDOW]
                     if start == 0 or any(window):
+                        window += [PAD] * (WINDOW - len(window))
                         seen.append(window)
                         tags.append([int(bool(toxic) and v > 0) for v in window])
             kind = pa.list_(pa.int32())
@@ -120,10 +131,11 @@ def _fit(batches: Iterator[pa.RecordBatch], rounds: int = 200) -> Iterator[pa.Re
     if not parts:
         return
     levels, tags = (np.concatenate(x) for x in zip(*parts, strict=True))
+    real, levels = levels != PAD, np.maximum(levels, 0)
     before = np.pad(tags, ((0, 0), (1, 0)))[:, :-1]
 
     def totals(chance: np.ndarray, enter: np.ndarray, leave: np.ndarray, stay: np.ndarray) -> np.ndarray:
-        return np.array([*np.bincount(levels.ravel(), chance.ravel(), LEVELS), enter.sum(), leave.sum(), stay.sum()])
+        return np.array([*np.bincount(levels[real], chance[real], LEVELS), enter[real].sum(), leave[real].sum(), stay[real].sum()])
 
     seen = totals(tags, (1 - before) * tags, before * (1 - tags), before * tags)
     weights, speed = np.zeros(LEVELS + 3), np.full(LEVELS + 3, 1e-6)
@@ -133,6 +145,7 @@ def _fit(batches: Iterator[pa.RecordBatch], rounds: int = 200) -> Iterator[pa.Re
         own = weights[levels]
         steps[..., 0, 0], steps[..., 1, 0] = 1, np.exp(leave)
         steps[..., 0, 1], steps[..., 1, 1] = np.exp(enter + own), np.exp(stay + own)
+        steps[~real] = np.eye(2)
         ahead = np.zeros((levels.shape[1] + 1, len(levels), 2))
         ahead[0, :, 0] = 1
         for t in range(levels.shape[1]):
@@ -150,7 +163,7 @@ def _fit(batches: Iterator[pa.RecordBatch], rounds: int = 200) -> Iterator[pa.Re
     yield pa.RecordBatch.from_arrays([pa.array([weights.tolist()], pa.list_(pa.float64())), pa.array([len(levels)])], ["weights", "windows"])
 
 
-def train(labelled: DataFrame, most_words: int = 20_000, parts: int = 4) -> ToxicityModel:
+def train(labelled: DataFrame, parts: int = 4) -> ToxicityModel:
     """Fit the field to documents (text, toxic).
 
     ``labelled`` should be a sample of bounded size.  Null texts and labels are
@@ -158,12 +171,10 @@ def train(labelled: DataFrame, most_words: int = 20_000, parts: int = 4) -> Toxi
     """
     rows = checkpointed(labelled.where("text is not null and toxic is not null").select("text", "toxic").dropDuplicates())
     first = F.pmod(F.xxhash64("text"), F.lit(2)) == 0
-    counts = rows.where(first).mapInArrow(_count_words, "word string, toxic bigint, clean bigint").groupBy("word").agg(
-        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    found = counts.where("word = '' or toxic > 2").orderBy(F.desc(F.col("word") == ""), F.desc(F.col("toxic") / (F.col("clean") + 1)), "word").limit(most_words).collect()
-    total = next(((r["toxic"], r["clean"]) for r in found if not r["word"]), (0, 0))
-    levels = {r["word"]: _evidence(r["toxic"], r["clean"], *total) for r in found if r["word"]}
-    levels = {word: level for word, level in levels.items() if level}
+    counts = checkpointed(rows.where(first).mapInArrow(_count_words, "word string, toxic bigint, clean bigint").groupBy("word").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
+    total = counts.agg(*[F.coalesce(F.sum(F.when(F.col("word") == "", F.col(kind))), F.lit(0)) for kind in ("toxic", "clean")]).first()
+    levels = dict(counts.where("word != ''").select("word", _evidence(*total).alias("level")).where("level > 0").collect())
     fitted = (rows.where(~first).mapInArrow(_windows(levels), "levels array<int>, tags array<int>")
               .repartition(parts).mapInArrow(_fit, "weights array<double>, windows bigint").collect())
     if not levels or not fitted:
@@ -174,7 +185,9 @@ def train(labelled: DataFrame, most_words: int = 20_000, parts: int = 4) -> Toxi
 def scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per document: doc_id, ``score`` (0 to 1) and ``spans``, the toxic words as (start, end, chance) in characters.
 
-    Empty and null texts score 0.
+    Empty and null texts score 0.  Whole texts are read, however long; repeated
+    rows are each scored, and an empty table gives an empty result.  Other
+    columns of ``docs`` are not used.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("chance", pa.float64())])
