@@ -2,14 +2,14 @@
 
 Each line is a paragraph, and so are two neighbouring lines where one speaks of
 rights, since notices are often wrapped.  A logistic regression over hashed
-words and word pairs gives each licence family a chance, and one to no notice.
-It learns from paragraphs of the documents themselves: half of a small sample
-stay as they are or get an everyday sentence about licences in front of their
-first words, the others a notice.  Paragraphs that it did not learn from
+words and word pairs gives each licence family a chance, one to licences of
+other names and one to no notice.  It learns from paragraphs of the documents
+themselves: half of a small sample stay as they are or get an everyday sentence
+about licences in front of their first words, the others a notice.  Paragraphs that it did not learn from
 calibrate the chance that a paragraph is a notice at all.  Of the families that
 it finds likely, the one with the closest template is taken, if that shares
-enough words and word pairs with the notice.  What is very likely a notice, but like no template, is of an unknown
-licence.
+enough words and word pairs with the notice.  What is very likely a notice, but
+like no template, is of an unknown licence.
 """
 
 from __future__ import annotations
@@ -44,11 +44,18 @@ TEMPLATES = {
     "public domain": ["This is free and unencumbered software released into the public domain.", "SPDX-License-Identifier: Unlicense"],
     "all rights reserved": ["All rights reserved.", "Unauthorized copying of this file is strictly prohibited."],
 }
+# Notices of licences without a template; their names are drawn from the documents.
+OTHER = ["Licensed under the {} License.", "This file is distributed under the terms of the {} Public License, version 2.",
+         "The code is available under the {} licence.", "SPDX-License-Identifier: LicenseRef-{}"]
 # Sentences that speak of licences without giving one.
 EVERYDAY = ["She renewed her driving licence last week.", "The restaurant lost its licence to sell wine.", "He took some poetic license with the story.",
-            "You need permission from your parents to go.", "The fishing license costs twenty dollars a year.", "The doctor was licensed to practise in two states."]
-FAMILIES = ["unknown", *TEMPLATES]
+            "You need permission from your parents to go.", "The fishing license costs twenty dollars a year.", "The doctor was licensed to practise in two states.",
+            "A pilot loses the license after such a flight.", "They applied for a license to build the bridge.", "Every taxi in the city needs a licence.",
+            "The club got its license to serve drinks under the old mayor.", "Smoking is prohibited in the station.", "The hunters showed their licences at the gate.",
+            "Nobody gave them permission to use the boat.", "The bank received a license for three more years.", "Her teaching license is from another country."]
+FAMILIES = ["none", *TEMPLATES, "unknown"]
 NOTICES = [(FAMILIES.index(family), text) for family, own in TEMPLATES.items() for text in own]
+EXAMPLES = [*NOTICES, *[(FAMILIES.index("unknown"), text) for text in OTHER]]
 MENTION = "(?i)licen[sc]|permission|permitted|redistribut|rights reserved|prohibited|public domain"
 LEAST_FAMILY_CHANCE = 0.02
 
@@ -89,20 +96,21 @@ def _examples(docs: DataFrame, sample: int) -> DataFrame:
     drawn = docs.select("text").where(draw("document", 1 << 30) < int(share * (1 << 30))).select("text", _once(plain).alias("plain")).where(F.size("plain") > 0)
     own = F.get("plain", F.pmod(F.xxhash64("text"), F.size("plain")).cast("int"))
     drawn = drawn.select("text", _once(own).alias("own"))
-    notices = F.array(*[F.struct(F.lit(float(label)).alias("label"), F.lit(text).alias("text")) for label, text in NOTICES])
-    notice = F.when(draw("kind", 2) == 0, F.get(notices, draw("notice", len(NOTICES))))
+    notices = F.array(*[F.struct(F.lit(float(label)).alias("label"), F.lit(text).alias("text")) for label, text in EXAMPLES])
+    notice = F.when(draw("kind", 2) == 0, F.get(notices, draw("notice", len(EXAMPLES))))
+    name = F.initcap(F.array_join(F.slice(F.split("own", " "), 2, 2), " "))
     first_words = F.array_join(F.slice(F.split("own", " "), 1, draw("words", 12)), " ")
-    everyday = F.when(draw("everyday", 4) == 0, F.get(F.lit(EVERYDAY), draw("sentence", len(EVERYDAY))))
-    put_first = F.coalesce(notice["text"], everyday)
+    everyday = F.when(draw("everyday", 2) == 0, F.get(F.lit(EVERYDAY), draw("sentence", len(EVERYDAY))))
+    put_first = F.coalesce(F.replace(notice["text"], F.lit("{}"), name), everyday)
     text = F.when(put_first.isNull(), F.col("own")).otherwise(F.concat_ws(" ", put_first, first_words))
     made = drawn.select(F.coalesce(notice["label"], F.lit(0.0)).alias("label"), _terms(text).alias("terms"), (draw("use", 3) > 0).alias("learn"))
-    bare = docs.sparkSession.createDataFrame([(0.0, ""), *[(0.0, text) for text in EVERYDAY], *[(float(label), text) for label, text in NOTICES]], "label double, text string")
+    bare = docs.sparkSession.createDataFrame([(0.0, ""), *[(0.0, text) for text in EVERYDAY], *[(float(label), text) for label, text in EXAMPLES]], "label double, text string")
     return checkpointed(made.unionByName(bare.select("label", _terms(F.col("text")).alias("terms"), F.explode(F.array(F.lit(True), F.lit(False))).alias("learn"))))
 
 
 def _margin(chances: Column) -> Column:
-    """How far the likeliest family is ahead of ``unknown``, in log odds."""
-    return F.log((F.array_max(F.slice(chances, 2, len(TEMPLATES))) + 1e-9) / (chances[0] + 1e-9))
+    """How far the likeliest family is ahead of no notice, in log odds."""
+    return F.log((F.array_max(F.slice(chances, 2, len(FAMILIES))) + 1e-9) / (chances[0] + 1e-9))
 
 
 def train(docs: DataFrame, sample: int = 3000) -> tuple[PipelineModel, float, float]:
@@ -139,7 +147,7 @@ def licence_notices(docs: DataFrame, least_chance: float = 0.5, least_share: flo
     ``share`` the part of the best template's telling words and word pairs that it
     has.
     Without a template of ``least_share``, a notice of at least
-    ``least_unknown`` chance has the family ``unknown``.  A notice over two
+    ``least_unknown`` chance that speaks of rights has the family ``unknown``.  A notice over two
     lines is reported at the first, unless one of them is a notice alone.  Null
     and empty texts have no notices; repeated rows are each reported, also those
     without a doc_id.  Other columns of ``docs`` are not used.
@@ -148,7 +156,7 @@ def licence_notices(docs: DataFrame, least_chance: float = 0.5, least_share: flo
     found = model.transform(_paragraphs(docs).withColumn("terms", _terms(F.col("text"))))
     found = found.select("doc_id", "_row", "line", "lines", "text", _once(vector_to_array("probability")).alias("chances"))
     likely = (found.withColumn("chance", 1 / (1 + F.exp(-(slope * _margin(F.col("chances")) + offset)))).where(F.col("chance") >= least_chance)
-              .select("doc_id", "_row", "line", "lines", "chances", _once(_terms(F.col("text"))).alias("terms"), "chance"))
+              .select("doc_id", "_row", "line", "lines", "chances", _once(_terms(F.col("text"))).alias("terms"), "chance", F.col("text").rlike(MENTION).alias("speaks")))
 
     def compared(label: int, text: str) -> Column:
         own = F.lit(_telling_terms(text))
@@ -157,7 +165,8 @@ def licence_notices(docs: DataFrame, least_chance: float = 0.5, least_share: flo
         return F.struct(confirmed.alias("confirmed"), share.alias("share"), F.lit(FAMILIES[label]).alias("family"))
 
     best = F.array_max(F.array(*[compared(label, text) for label, text in NOTICES]))
-    named = (likely.select("doc_id", "_row", "line", "lines", "chance", _once(best).alias("best")).where(F.col("best.confirmed") | (F.col("chance") >= least_unknown))
+    named = (likely.select("doc_id", "_row", "line", "lines", "chance", "speaks", _once(best).alias("best"))
+             .where(F.col("best.confirmed") | F.col("speaks") & (F.col("chance") >= least_unknown))
              .select("doc_id", "_row", "line", "lines", F.when(F.col("best.confirmed"), F.col("best.family")).otherwise("unknown").alias("family"),
                      "chance", F.col("best.share").alias("share")))
     # Of paragraphs that overlap, a confirmed one goes first, then a single line, then the upper one.
