@@ -2,12 +2,17 @@
 
 Configuration rows hold settings as typed text in property files.  These
 operators read them with SQL expressions only, so a table of many
-configurations is handled like any other table.
+configurations is handled like any other table.  Only the Unicode forms of
+place names, which SQL lacks, are computed in Python, in batches.
 """
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import StringType
 
 from weatherlens.functions.timecols import window_start
 from weatherlens.operators.ingest import accepted_observations
@@ -72,3 +77,37 @@ def skipped_configurations(configs: DataFrame) -> DataFrame:
     """Configurations that no report is made for, with their raw settings and problems."""
     found = poll_settings_validation(configs).where(F.size("problems") > 0).select("config_id", "problems")
     return configs.join(found, "config_id").select("config_id", "frequency_sec", "aggregate_period_sec", "problems")
+
+
+def plain_name(name: str | None) -> str | None:
+    """A place name without accents, capitals and spaces: ``Port Bïrch`` and ``PORTBIRCH`` are both ``portbirch``."""
+    if name is None:
+        return None
+    letters = (c.lower() for c in unicodedata.normalize("NFD", name) if not unicodedata.category(c).startswith("M"))
+    return "".join(letters).replace("ø", "o").replace("ł", "l").replace(" ", "")
+
+
+def _plain(name: str) -> Column:
+    def simplify(names: pd.Series) -> pd.Series:
+        return names.map(plain_name)
+
+    return F.pandas_udf(simplify, StringType())(name)
+
+
+def config_place_ids(configs: DataFrame, obs: DataFrame) -> DataFrame:
+    """The city ids that each configured location can mean: config_id, ordinal, request, ``match`` and ``ids``.
+
+    ``match`` is ``exact`` if an observed place has just this name, ``similar``
+    if one has it but for capitals, accents and spaces, else ``none``.  All
+    places that match in that way are listed, in ascending order, since
+    namesakes can't be told apart by name.
+    """
+    known = obs.where(F.col("name").isNotNull() & F.col("id").isNotNull()).groupBy("name").agg(F.collect_set("id").alias("ids"))
+    exact = known.select(F.col("name").alias("request"), F.array_sort("ids").alias("exact"))
+    similar = (known.select(_plain("name").alias("_plain"), F.explode("ids").alias("id")).where("_plain != ''")
+               .groupBy("_plain").agg(F.array_sort(F.collect_set("id")).alias("similar")))
+    requests = location_requests(configs).select("config_id", "ordinal", "request", _plain("request").alias("_plain"))
+    match = F.when(F.col("exact").isNotNull(), "exact").when(F.col("similar").isNotNull(), "similar").otherwise("none")
+    return (requests.join(exact, "request", "left").join(similar, "_plain", "left")
+            .select("config_id", "ordinal", "request", match.alias("match"),
+                    F.coalesce("exact", "similar", F.array().cast("array<bigint>")).alias("ids")))

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from weatherlens.functions.timecols import window_start
+from weatherlens.operators.report import DEFAULT_PERIOD, default_aggregates
 from weatherlens.schemas import CORRUPT_COLUMN, OBSERVATION_COLUMNS, OBSERVATION_NAMES, ddl
 from weatherlens.sources.landing import BLANK_LINE, READ_OPTIONS, field_count, parse_landing_lines, split_fields
 
@@ -134,3 +136,27 @@ def remaining_landing_rejects(lines: DataFrame) -> DataFrame:
     """The malformed lines that :func:`repair_landing_rejects` leaves in quarantine, with their reason."""
     rejects = landing_rejects(lines)
     return _with_repair(rejects).where("not repaired").select(*rejects.columns)
+
+
+def late_file_revisions(lines: DataFrame, lateness_seconds: int = 600, period: int = DEFAULT_PERIOD) -> DataFrame:
+    """Report windows that would change if landing files were ignored once they are too late.
+
+    A line is late when its file arrived more than ``lateness_seconds`` after
+    the end of its window.  Both reports come from one aggregation: the early
+    one sees null in place of late values.
+    """
+    rows = parse_landing_lines(lines).where(F.col("datetime").isNotNull()).withColumn("_start", window_start(F.col("datetime"), period))
+    delay = F.unix_micros("file_mtime") - F.unix_micros("_start")
+    late = F.coalesce(delay > (period + lateness_seconds) * 1_000_000, F.lit(False))
+    rows = (rows.select("name", "_start", "temp", "description", late.alias("_late"))
+            .withColumn("_temp", F.when(~F.col("_late"), F.col("temp"))).withColumn("_description", F.when(~F.col("_late"), F.col("description"))))
+    measures = ["avg", "diff", "desc"]
+    both = rows.groupBy(F.col("name").alias("location"), F.col("_start").alias("datetime")).agg(
+        F.count_if(~F.col("_late")).alias("early_rows"), F.count_if("_late").alias("late_rows"),
+        *[a.alias(f"{m}_early") for m, a in zip(measures, default_aggregates("_temp", "_description"), strict=True)],
+        *[a.alias(f"{m}_final") for m, a in zip(measures, default_aggregates(), strict=True)])
+    changed = F.col("early_rows") == 0
+    for m in measures:
+        changed |= ~F.col(f"{m}_early").eqNullSafe(F.col(f"{m}_final"))
+    return both.where((F.col("late_rows") > 0) & changed).select(
+        "location", "datetime", "early_rows", "late_rows", *[f"{m}_{side}" for m in measures for side in ("early", "final")])

@@ -1,4 +1,4 @@
-"""Time series per city id: weather spells and a regular hourly temperature series.
+"""Time series per city id: weather spells, a regular hourly temperature series and suspect readings.
 
 Neighbouring polls are compared inside slices of one id and hour.  Only what
 touches a slice's ends, or one row per hour, is then ordered per id, so an id
@@ -7,11 +7,15 @@ with very many polls is never sorted in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from weatherlens.functions.timecols import utc_hour
 
 LONGEST_BRIDGE_HOURS = 24
+# Three standard deviations of normally distributed values, in median absolute deviations.
+SUSPECT_SPREADS = Decimal("4.4478")
 
 
 def weather_spells(obs: DataFrame) -> DataFrame:
@@ -65,3 +69,34 @@ def hourly_temperature_series(obs: DataFrame, longest_bridge: int = LONGEST_BRID
     return rows.select("id", F.timestamp_seconds(F.unix_seconds("hour") + F.col("_step") * 3600).alias("hour"),
                        F.when(filled, 0).otherwise(F.col("polls")).alias("polls"),
                        F.when(filled, between).otherwise(F.col("temperature")).alias("temperature"), filled.alias("filled"))
+
+
+def _median(values: Column) -> Column:
+    """The middle of a sorted array of decimals, or the mean of the middle two."""
+    count = F.size(values)
+    return (F.get(values, F.shiftright(count - 1, 1)) + F.get(values, F.shiftright(count, 1))) * F.lit(Decimal("0.5"))
+
+
+def suspect_readings(obs: DataFrame, around_seconds: int = 10_800, least_distance: int = 1) -> DataFrame:
+    """Temperature readings far off the same place's other readings in the hours around them.
+
+    A reading is one (id, dt, temp), however many polls returned it.  It is
+    suspect if it lies more than ``least_distance`` kelvin and more than three
+    robust standard deviations off the median (``centre``) of the readings at
+    most ``around_seconds`` away, itself included; ``spread`` is the median
+    distance from that centre.  Rows with a null id, dt or temp are left out.
+
+    A place's time is cut into slices, which also get the readings of the two
+    slices beside them, so no task orders all readings of a place.
+    """
+    readings = obs.where(F.col("id").isNotNull() & F.col("dt").isNotNull() & F.col("temp").isNotNull()).select("id", "dt", "temp").distinct()
+    own = F.col("dt") - F.pmod("dt", F.lit(around_seconds))
+    sliced = readings.withColumn("_slice", F.explode(F.array(own - around_seconds, own, own + around_seconds)))
+    around = Window.partitionBy("id", "_slice").orderBy("dt").rangeBetween(-around_seconds, around_seconds)
+    found = (sliced.withColumn("_temps", F.array_sort(F.collect_list("temp").over(around))).where(F.col("_slice") == own)
+             .withColumn("centre", _median(F.col("_temps")).cast("decimal(11,3)"))
+             .withColumn("_distances", F.array_sort(F.transform("_temps", lambda t: F.abs(t - F.col("centre")))))
+             .withColumn("spread", _median(F.col("_distances")).cast("decimal(13,4)")))
+    distance = F.abs(F.col("temp") - F.col("centre"))
+    return (found.where((distance > least_distance) & (distance > F.lit(SUSPECT_SPREADS) * F.col("spread")))
+            .select("id", "dt", "temp", "centre", "spread", F.size("_temps").cast("bigint").alias("readings")))

@@ -219,3 +219,18 @@ def repair_landing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def remaining_landing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Malformed landing lines that can't be repaired, with their reason."""
     return landing.remaining_landing_rejects(_t(spark, data_dir, "landing_lines"))
+
+
+def suspect_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperature readings that a station can hardly have measured."""
+    return series.suspect_readings(_t(spark, data_dir, "observations"))
+
+
+def config_place_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known city ids that each configured location can mean."""
+    return config.config_place_ids(_t(spark, data_dir, "poll_configs"), _t(spark, data_dir, "observations"))
+
+
+def late_file_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report windows that a lateness limit of ten minutes would leave wrong."""
+    return landing.late_file_revisions(_t(spark, data_dir, "landing_lines"))
