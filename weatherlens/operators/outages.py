@@ -45,7 +45,7 @@ def _cube(edge: float) -> Column:
     return F.expr("array(" + ", ".join(f"floor(({c} + 1) / {edge}D)" for c in point) + ")")
 
 
-def _chord(a: str, b: str) -> Column:
+def chord(a: str, b: str) -> Column:
     """Straight distance between two places, in earth radii; the great circle follows from it."""
     lat_a, lat_b = F.radians(f"{a}.lat"), F.radians(f"{b}.lat")
     half = lambda d: F.pow(F.sin(d / 2), 2)
@@ -78,7 +78,7 @@ def outage_substitutes(obs: DataFrame, min_gap_seconds: int = 1800) -> DataFrame
         near = active.withColumn("cube", _cube(edge)).alias("near")
         bridges = ((F.col("out.day") == F.col("near.day")) & (F.col("out.cube") == F.col("near.cube")) & (F.col("out.id") != F.col("near.id"))
                    & (F.col("near.since") <= F.unix_micros("out.gap_start")) & (F.col("near.until") >= F.unix_micros("out.gap_end")))
-        candidate = F.when(F.col("near.id").isNotNull() & (_chord("out", "near") <= edge), F.struct(_chord("out", "near").alias("chord"), F.col("near.id").alias("id")))
+        candidate = F.when(F.col("near.id").isNotNull() & (chord("out", "near") <= edge), F.struct(chord("out", "near").alias("chord"), F.col("near.id").alias("id")))
         found = (out.join(near, bridges, "left").select("out.*", candidate.alias("candidate"))
                  .groupBy("id", "gap_start", "gap_end", "lon", "lat").agg(F.coalesce(F.max("best"), F.min("candidate")).alias("best")))
     return found.select("id", "gap_start", "gap_end", F.col("best.id").alias("substitute_id"),

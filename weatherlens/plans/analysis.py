@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weatherlens.operators import approx, config, forecast, history, ingest, landing, observations as ob, outages, series
+from weatherlens.operators import approx, config, forecast, history, ingest, landing, maps, observations as ob, outages, series
 from weatherlens.sources.landing import parse_landing_lines
 from weatherlens.sources.tables import read_table
 
@@ -234,3 +234,8 @@ def config_place_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_file_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report windows that a lateness limit of ten minutes would leave wrong."""
     return landing.late_file_revisions(_t(spark, data_dir, "landing_lines"))
+
+
+def hourly_temperature_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly temperature on a grid of five degrees, from the places around each point."""
+    return maps.hourly_temperature_map(_t(spark, data_dir, "observations"))
