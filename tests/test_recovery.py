@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import random
+import time
 from decimal import Decimal
 from statistics import median
 
@@ -39,6 +40,16 @@ def test_suspect_readings_equal_brute_force(spark):
     assert len(got) > 20 and len(set(got)) == len(got) and set(got) == suspects_by_brute_force(readings)
 
 
+def test_suspect_readings_of_a_place_read_every_few_seconds(spark):
+    draw = random.Random(6)
+    readings = {(1, 5 * n, Decimal(draw.randrange(27_900, 28_100) + 900 * (n % 250 == 0)) / 100) for n in range(2500)}
+    obs = observed(spark, [{"id": p, "dt": w, "temp": t} for p, w, t in sorted(readings)])
+    began = time.monotonic()
+    got = {tuple(r) for r in series.suspect_readings(obs).collect()}
+    assert time.monotonic() - began < 60
+    assert len(got) == 10 and got == suspects_by_brute_force(readings)
+
+
 def test_place_ids_despite_spelling(spark):
     obs = observed(spark, [{"id": i, "name": n} for i, n in [
         (7, "Port Birch"), (3, "Port Birch"), (3, "Port Birch"), (5, "portbirch"), (9, "Łódź Ø"), (8, "́"), (None, "Alder"), (6, None)]])

@@ -7,9 +7,13 @@ with very many polls is never sorted in one task.
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
+from collections.abc import Iterator
 from decimal import Decimal
+from itertools import chain, groupby
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window, functions as F
 
 from weatherlens.functions.timecols import utc_hour
 
@@ -71,10 +75,37 @@ def hourly_temperature_series(obs: DataFrame, longest_bridge: int = LONGEST_BRID
                        F.when(filled, between).otherwise(F.col("temperature")).alias("temperature"), filled.alias("filled"))
 
 
-def _median(values: Column) -> Column:
-    """The middle of a sorted array of decimals, or the mean of the middle two."""
-    count = F.size(values)
-    return (F.get(values, F.shiftright(count - 1, 1)) + F.get(values, F.shiftright(count, 1))) * F.lit(Decimal("0.5"))
+def _middle_distances(near: list[int], centre: int) -> int:
+    """Sum of the middle two distances from half of ``centre`` among sorted values, in quarters of their unit.
+
+    The closest ``count`` values are neighbours in the sorted list, so their
+    first place is found by halving.
+    """
+    def farthest(count: int) -> int:
+        first = bisect_left(range(len(near) - count + 1), True, key=lambda i: near[i] + near[i + count - 1] >= centre)
+        above = [2 * near[first + count - 1] - centre] if first + count <= len(near) else []
+        return min(above + ([centre - 2 * near[first - 1]] if first else []))
+
+    return farthest((len(near) + 1) // 2) + farthest(len(near) // 2 + 1)
+
+
+def _far_off(readings: list[tuple[int, int]], around: int, least_distance: int) -> Iterator[tuple[int, int, int, int, int]]:
+    """The suspect ones of one place's (time, hundredths of a kelvin) in order of time: with centre x 200, spread x 400 and number around."""
+    near: list[int] = []  # temperatures around the current reading, sorted
+    first = last = 0
+    for when, temp in readings:
+        while last < len(readings) and readings[last][0] <= when + around:
+            insort(near, readings[last][1])
+            last += 1
+        while readings[first][0] < when - around:
+            del near[bisect_left(near, readings[first][1])]
+            first += 1
+        centre = near[(len(near) - 1) // 2] + near[len(near) // 2]
+        distance = abs(2 * temp - centre)
+        if distance > 200 * least_distance:
+            spread = _middle_distances(near, centre)
+            if 2 * distance > SUSPECT_SPREADS * spread:
+                yield when, temp, centre, spread, len(near)
 
 
 def suspect_readings(obs: DataFrame, around_seconds: int = 10_800, least_distance: int = 1) -> DataFrame:
@@ -86,17 +117,26 @@ def suspect_readings(obs: DataFrame, around_seconds: int = 10_800, least_distanc
     most ``around_seconds`` away, itself included; ``spread`` is the median
     distance from that centre.  Rows with a null id, dt or temp are left out.
 
-    A place's time is cut into slices, which also get the readings of the two
-    slices beside them, so no task orders all readings of a place.
+    A place's time is cut into slices, which also get the readings just before
+    and after them, so no task orders all readings of a place.  Within a slice
+    the readings around enter and leave one sorted list.
     """
+    length = 8 * around_seconds
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(zip(*[c.to_pylist() for c in batch.columns], strict=True) for batch in batches)
+        for (place, part), own in groupby(rows, key=lambda row: row[:2]):
+            found = [(place, *r) for r in _far_off([row[2:] for row in own], around_seconds, least_distance) if r[0] // length == part]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], names)
+
+    names = ["id", "dt", "temp", "centre", "spread", "readings"]
     readings = obs.where(F.col("id").isNotNull() & F.col("dt").isNotNull() & F.col("temp").isNotNull()).select("id", "dt", "temp").distinct()
-    own = F.col("dt") - F.pmod("dt", F.lit(around_seconds))
-    sliced = readings.withColumn("_slice", F.explode(F.array(own - around_seconds, own, own + around_seconds)))
-    around = Window.partitionBy("id", "_slice").orderBy("dt").rangeBetween(-around_seconds, around_seconds)
-    found = (sliced.withColumn("_temps", F.array_sort(F.collect_list("temp").over(around))).where(F.col("_slice") == own)
-             .withColumn("centre", _median(F.col("_temps")).cast("decimal(11,3)"))
-             .withColumn("_distances", F.array_sort(F.transform("_temps", lambda t: F.abs(t - F.col("centre")))))
-             .withColumn("spread", _median(F.col("_distances")).cast("decimal(13,4)")))
-    distance = F.abs(F.col("temp") - F.col("centre"))
-    return (found.where((distance > least_distance) & (distance > F.lit(SUSPECT_SPREADS) * F.col("spread")))
-            .select("id", "dt", "temp", "centre", "spread", F.size("_temps").cast("bigint").alias("readings")))
+    part = lambda when: F.floor((when - F.pmod(when, F.lit(length))) / length)
+    slices = F.array_distinct(F.array(*[part(F.col("dt") + shift) for shift in (-around_seconds, around_seconds)]))
+    found = (readings.select("id", F.explode(slices).alias("_slice"), "dt", (F.col("temp") * 100).cast("bigint").alias("temp"))
+             .repartition("id", "_slice").sortWithinPartitions("id", "_slice", "dt")
+             .mapInArrow(search, ", ".join(f"{name} bigint" for name in names)))
+    scaled = lambda name, unit, kind: (F.col(name) * F.lit(Decimal(unit))).cast(kind).alias(name)
+    return found.select("id", "dt", scaled("temp", "0.01", "decimal(10,2)"), scaled("centre", "0.005", "decimal(11,3)"),
+                        scaled("spread", "0.0025", "decimal(13,4)"), "readings")
