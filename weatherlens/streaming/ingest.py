@@ -100,10 +100,11 @@ def start_landing_report(spark: SparkSession, landing_folder: str, table: str, c
 
 def start_landing_watermark_report(spark: SparkSession, landing_folder: str, table: str, checkpoint: str,
                                    period: int | str = 60, lateness: str = "10 minutes",
-                                   max_files_per_trigger: int | None = None,
+                                   max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None,
                                    available_now: bool = False) -> StreamingQuery:
     """Bounded-state report over landing files: windows finalized after ``lateness``."""
     from weatherlens.streaming.report import start_watermark_report
 
-    rows = landing.stream_landing(spark, landing_folder, max_files_per_trigger=max_files_per_trigger)
+    rows = landing.stream_landing(spark, landing_folder, max_files_per_trigger=max_files_per_trigger,
+                                  max_bytes_per_trigger=max_bytes_per_trigger)
     return start_watermark_report(rows, table, checkpoint, period, lateness, available_now=available_now)
