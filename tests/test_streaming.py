@@ -134,6 +134,20 @@ def test_live_landing_report_prints_all_windows_and_resumes(spark, scratch):
     assert same(stream_report.read_report(spark, table), report.window_report(landing.read_landing(spark, folder, compat=True), compat=True))
 
 
+def test_many_landing_files_are_listed_by_few_tasks(spark, scratch):
+    folder = os.path.join(scratch, "landing")
+    os.mkdir(folder)
+    for n in range(300):
+        with open(f"{folder}/{n}.csv", "w", encoding="utf-8") as file:
+            file.write(landed("Alder", "10:00:05", "280.5", "mist"))
+    query = stream_ingest.start_landing_loader(spark, folder, f"{scratch}/table", f"{scratch}/checkpoint", available_now=True)
+    query.awaitTermination()
+    assert spark.read.parquet(f"{scratch}/table").count() == 300
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert len(stages) > 1 and max(s.numTasks for s in stages) <= 100
+
+
 def test_readers_find_a_whole_table_at_any_time(spark, scratch):
     path = os.path.join(scratch, "versions")
     write = tables.version_writer(spark, path)
