@@ -134,6 +134,16 @@ def test_live_landing_report_prints_all_windows_and_resumes(spark, scratch):
     assert same(stream_report.read_report(spark, table), report.window_report(landing.read_landing(spark, folder, compat=True), compat=True))
 
 
+def test_report_is_sent_compressed_and_printed_whole(spark):
+    rows = [(f"Place {n % 50}" if n % 50 else None, dt.datetime(2024, 1, 1, 10, n // 50), Decimal(n), None) for n in range(2000)]
+    table = spark.createDataFrame(rows, "location string, datetime timestamp, avg_temperature decimal(16,6), desc string")
+    console = io.StringIO()
+    stream_report.print_report(table, "Batch 0", console)
+    ordered = sorted(rows, key=lambda r: (r[1], r[0] or ""))
+    assert console.getvalue().splitlines() == ["Batch 0\tlocation\tdatetime\tavg_temperature\tdesc"] + [f"\t{a}\t{b}\t{c}.000000\t{d}" for a, b, c, d in ordered]
+    assert stream_report.packed_lines(table).agg(F.sum(F.length("lines"))).first()[0] < len(console.getvalue()) / 4
+
+
 def test_many_landing_files_are_listed_by_few_tasks(spark, scratch):
     folder = os.path.join(scratch, "landing")
     os.mkdir(folder)

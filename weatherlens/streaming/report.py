@@ -23,8 +23,11 @@ committed batch without loss or double counting.
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
 from typing import TextIO
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -53,11 +56,22 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer
 
 
+def packed_lines(report: DataFrame) -> DataFrame:
+    """The printed lines of a report in order of time and location, as compressed blocks."""
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"lines": [zlib.compress("".join(batch["line"].to_pylist()).encode())]})
+
+    fields = [F.coalesce(F.col(c).cast("string"), F.lit("None")) for c in report.columns]
+    line = F.concat(F.lit("\t"), F.concat_ws("\t", *fields), F.lit("\n"))
+    return report.sort("datetime", "location").select(line.alias("line")).mapInArrow(packed, "lines binary")
+
+
 def print_report(report: DataFrame, title: str, console: TextIO) -> None:
     """Write all rows to ``console``, in order of time and location; only one partition at a time is in memory."""
     print(title, *report.columns, sep="\t", file=console)
-    for row in report.sort("datetime", "location").toLocalIterator():
-        print("", *row, sep="\t", file=console)
+    for row in packed_lines(report).toLocalIterator():
+        console.write(zlib.decompress(row["lines"]).decode())
 
 
 def start_report(obs: DataFrame, table: str, checkpoint: str, period: int | str = 60, compat: bool = False,
