@@ -75,3 +75,18 @@ def test_merges_read_only_the_range_they_touch_and_survive_empty_batches(spark,
         file.write("not parquet")
     merge(rows((1, 0, NOON + dt.timedelta(minutes=1), 3.0), (3, 0, NOON, 4.0)))
     assert sorted((r.id, r.temp) for r in spark.read.parquet(f"{table}/part=0").collect()) == [(1, 3.0), (3, 4.0)]
+
+
+def test_merges_do_not_shuffle_stored_rows_by_partition(spark, scratch):
+    changes = spark.range(4).select("id", (F.col("id") % 2).alias(tables.PARTITION))
+    changes.write.partitionBy(tables.PARTITION).parquet(scratch + "/table")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as if the changes were too many to be sent to every task unasked
+    try:
+        stored = tables._touched_rows(spark, scratch + "/table", changes.where("id = 1"))
+        plan = stored._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan, plan
+        assert sorted(r.id for r in stored.collect()) == [1, 3]
+    finally:
+        spark.conf.set(threshold, before)
